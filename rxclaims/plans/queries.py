@@ -15,7 +15,10 @@ from rxclaims.operators import approx as X
 from rxclaims.operators import checks as C
 from rxclaims.operators import reports as R
 from rxclaims.operators import violations as V
-from rxclaims.sources.tables import read_claims
+from rxclaims.plans import csv_exchange as X_csv
+from rxclaims.session import fresh_folder
+from rxclaims.sources.csv_lines import load_claim_lines
+from rxclaims.sources.tables import read_claims, read_csv_lines
 
 # Selections used by the example slicer and drill-through queries.
 EXAMPLE_PLAN_SELECTION = ["Medicare Part D", "Medicaid"]
@@ -331,3 +334,20 @@ def top_drugs_by_paid_per_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def formulary_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claim count per formulary status and prior-authorization flag."""
     return R.formulary_breakdown(_claims(spark, base_dir))
+
+
+# --- CSV exchange ------------------------------------------------------------------------
+
+def load_claims_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed claims from the accepted lines of the incoming claim CSV files."""
+    return load_claim_lines(read_csv_lines(spark, base_dir))
+
+
+def export_claims_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the claims table as CSV files to a fresh folder; the data line of each row."""
+    return X_csv.export_claims_csv(_claims(spark, base_dir), fresh_folder(spark, "claims-export"))
+
+
+def claims_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The claims table written as CSV and read back with the declared schema."""
+    return X_csv.claims_csv_round_trip(spark, _claims(spark, base_dir))
