@@ -1,7 +1,7 @@
 -- claim_violation_register: DuckDB SQL stating the result over the view pharmacy_claims.
 WITH numbered AS (
     SELECT *, ROW_NUMBER() OVER (
-        PARTITION BY member_id, ndc_code, dispensing_date ORDER BY claim_id NULLS FIRST, member_id NULLS FIRST, member_dob NULLS FIRST, member_state NULLS FIRST, plan_type NULLS FIRST, drug_name NULLS FIRST, ndc_code NULLS FIRST, drug_tier NULLS FIRST, days_supply NULLS FIRST, quantity_dispensed NULLS FIRST, prescriber_npi NULLS FIRST, pharmacy_id NULLS FIRST, dispensing_date NULLS FIRST, claim_submission_date NULLS FIRST, paid_amount NULLS FIRST, copay_amount NULLS FIRST, plan_paid_amount NULLS FIRST, formulary_status NULLS FIRST, prior_auth_flag NULLS FIRST, claim_status NULLS FIRST, rejection_code NULLS FIRST, data_quality_flag NULLS FIRST) AS rn
+        PARTITION BY member_id, ndc_code, dispensing_date ORDER BY claim_id NULLS FIRST, data_quality_flag NULLS FIRST) AS rn
     FROM pharmacy_claims
 ), flagged AS (
     SELECT *,

@@ -3,12 +3,20 @@
 The five row-level rules are plain predicates over one row. The sixth, ``duplicate_claim``,
 marks every row of a (member, drug code, dispensing date) group except the first in claim-ID
 order; it is computed with :func:`rxclaims.operators.numbering.flag_repeats`, whose shuffles
-stay balanced even when one group is very large. Ties on claim ID are broken by the other
-columns in schema order, so the row kept as "first" is the same in every report here.
+stay balanced even when one group is very large.
+
+Rows sharing the group's smallest claim ID (repeated rows, same-ID corrections) are
+interchangeable for the rule; each report breaks that tie by the columns its output depends
+on, which keeps the shuffled sort key narrow where it can: the label for the register, the
+paid amount for the exposure summary, and every column for the label cross-count (whether the
+first row fails another check matters there) and the quarantine split, whose output is whole
+rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +31,23 @@ from rxclaims.schema import (
 FAILED_CHECKS = "failed_checks"
 
 
-def with_check_flags(df: DataFrame, duplicates: bool = True) -> DataFrame:
+# Tie-break orders among rows that share a repeat group's smallest claim ID.
+BY_LABEL = ["claim_id", "data_quality_flag"]
+BY_PAID = ["claim_id", "paid_amount"]
+
+
+def with_check_flags(
+    df: DataFrame, duplicates: bool = True, order: Sequence[str] = CANONICAL_ORDER
+) -> DataFrame:
     """Add one boolean column per check (named after it) and ``failed_checks``, an array of
-    the names of the checks the row fails, in report order."""
+    the names of the checks the row fails, in report order. ``order`` ranks the rows of a
+    repeat group; the first one is not a repeat."""
     flagged = df
     for name, pred in row_check_predicates().items():
         flagged = flagged.withColumn(name, pred)
     names = list(row_check_predicates())
     if duplicates:
-        order = [c for c in CANONICAL_ORDER if c in df.columns]
+        order = [c for c in order if c in df.columns]
         flagged = flag_repeats(flagged, DUPLICATE_KEY, order, flag="duplicate_claim").drop(ROW_ID)
         names.append("duplicate_claim")
     failed = F.filter(
@@ -42,7 +58,10 @@ def with_check_flags(df: DataFrame, duplicates: bool = True) -> DataFrame:
 
 def claim_violation_register(df: DataFrame, duplicates: bool = True) -> DataFrame:
     """One row per input row and check it fails: claim, member, check name and label."""
-    flagged = with_check_flags(df.select(*CLAIMS_COLUMNS), duplicates)
+    cols = ["claim_id", "member_id", "data_quality_flag", "ndc_code", "prescriber_npi",
+            "dispensing_date", "claim_submission_date", "copay_amount", "paid_amount",
+            "formulary_status", "prior_auth_flag", "claim_status"]
+    flagged = with_check_flags(df.select(*cols), duplicates, order=BY_LABEL)
     return flagged.select(
         "claim_id", "member_id", F.explode(FAILED_CHECKS).alias("check_name"), "data_quality_flag"
     )
@@ -56,7 +75,7 @@ def _checks_dimension(df: DataFrame) -> DataFrame:
 
 def violation_exposure_summary(df: DataFrame) -> DataFrame:
     """Per check: violating rows, distinct claims among them and their paid total."""
-    flagged = with_check_flags(df.select(*CLAIMS_COLUMNS))
+    flagged = with_check_flags(df.select(*CLAIMS_COLUMNS), order=BY_PAID)
     long = flagged.select(F.explode(FAILED_CHECKS).alias("check_name"), "claim_id", "paid_amount")
     per_check = long.groupBy("check_name").agg(
         F.count(F.lit(1)).alias("violating_rows"),

@@ -16,6 +16,7 @@ from rxclaims.operators import checks as C
 from rxclaims.operators import reports as R
 from rxclaims.operators import violations as V
 from rxclaims.plans import csv_exchange as X_csv
+from rxclaims.plans import suites as S
 from rxclaims.session import fresh_folder
 from rxclaims.sources.csv_lines import load_claim_lines
 from rxclaims.sources.tables import read_claims, read_csv_lines
@@ -171,8 +172,9 @@ def label_check_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_failed_claims(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows that pass every check (the quarantine holds the rest)."""
-    return V.passing_claims(_claims(spark, base_dir))
+    """Write the clean and quarantine tables to a fresh folder; the rows that pass every check."""
+    run = S.split_and_write_quarantine(spark, _claims(spark, base_dir), fresh_folder(spark, "quarantine"))
+    return run.headline
 
 
 # --- report measures ---------------------------------------------------------------------
@@ -351,3 +353,17 @@ def export_claims_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 def claims_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The claims table written as CSV and read back with the declared schema."""
     return X_csv.claims_csv_round_trip(spark, _claims(spark, base_dir))
+
+
+# --- end-to-end runs ---------------------------------------------------------------------
+
+def claims_validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the eleven validation result sets to a fresh folder; the graded summary."""
+    run = S.run_validation_suite(spark, _claims(spark, base_dir), fresh_folder(spark, "validation"))
+    return run.headline
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every dashboard dataset (no plan selection) to a fresh folder; the KPI cards."""
+    run = S.refresh_dashboard(spark, _claims(spark, base_dir), fresh_folder(spark, "dashboard"))
+    return run.headline
