@@ -70,15 +70,17 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no CSV typing rule for {dtype}")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Each line with its cleaned text, split fields and a status.
 
     ``status`` is NULL for a line to load, 'header' or 'blank' for lines that are skipped, or
-    the reason the line is rejected.
+    the reason the line is rejected. ``headers`` holds the line 1 (file_name, line) of each
+    file when it is not among ``lines``, as when a file's lines arrive after its header.
     """
     cleaned = lines.select("file_name", "line_number", "line", clean_line().alias("_text"))
-    headers = cleaned.where(F.col("line_number") == 1).select(
-        F.col("file_name").alias("_hdr_file"), (F.col("_text") == F.lit(HEADER)).alias("_header_ok")
+    first = cleaned.where(F.col("line_number") == 1) if headers is None else headers
+    headers = first.select(
+        F.col("file_name").alias("_hdr_file"), (clean_line() == F.lit(HEADER)).alias("_header_ok")
     )
     joined = cleaned.join(headers, cleaned["file_name"] == headers["_hdr_file"], "left")
     text = F.col("_text")
