@@ -10,9 +10,9 @@ here never do that:
   with a partially aggregated ``min`` per group and matched back on a unique row ID, so each
   shuffle is balanced whatever the group sizes.
 * :func:`number_within_groups` gives each row its 1-based position in its group. Rows are
-  globally range-sorted (range partitioning splits a hot group over many tasks), each row's
-  global position is its partition offset plus its index in the partition, and the group's
-  first position is again a partially aggregated ``min``.
+  globally range-sorted (range partitioning splits a hot group over many tasks) and
+  checkpointed; each row's global position is its partition offset plus its index in the
+  partition, and the group's first position is again a partially aggregated ``min``.
 
 Both order rows by the group key, then the given order columns, ascending with NULL first,
 then by a row ID that only separates rows equal in all of those. The row ID comes from
@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxclaims.session import checkpoint_root
+
 ROW_ID = "_row_id"
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -79,9 +81,6 @@ def number_within_groups(
     """
     tagged = with_row_id(df)
     sort = _sort_exprs(keys, order)
-    # An explicit partition count keeps adaptive execution from coalescing this shuffle, so
-    # the partition sizes and the rows read back the same partition layout. Both branches
-    # reuse one range exchange, so they also see the same range bounds.
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = tagged.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
     mid = F.monotonically_increasing_id()
@@ -90,6 +89,12 @@ def number_within_groups(
         .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _POS_BITS))
     )
+    # The partition sizes and the rows must see one and the same layout: a second evaluation
+    # of the range shuffle may sample other bounds. A reliable checkpoint in the shared
+    # checkpoint folder fixes the layout and cuts the lineage, so a lost executor recomputes
+    # nothing upstream of it.
+    checkpoint_root(df.sparkSession)
+    placed = placed.checkpoint(eager=True)
     # One row per partition: a size-bounded table, so the window and broadcast are cheap.
     offsets = (
         placed.groupBy("_part")

@@ -28,10 +28,14 @@ from rxclaims.schema import CLAIMS_COLUMNS, CLAIMS_SCHEMA, MONEY
 
 HEADER = ",".join(CLAIMS_COLUMNS)
 
-# One CSV field: a quoted value with doubled inner quotes, or an unquoted value.
+# One CSV field: a quoted value with doubled inner quotes, or an unquoted value that does not
+# start with a quote.
 _QUOTED = '"(?:[^"]|"")*"'
-_FIELD_PATTERN = f'(?:^|,)({_QUOTED}|[^,]*)'
-_LINE_PATTERN = f'^(?:{_QUOTED}|[^,"]*)(?:,(?:{_QUOTED}|[^,"]*))*$'
+# Matched against the line with a comma put in front, so that every field, even an empty
+# first one, is found after its own comma.
+_FIELD_PATTERN = f',({_QUOTED}|[^,]*)'
+_UNQUOTED = '(?:[^,"][^,]*)?'
+_LINE_PATTERN = f"^(?:{_QUOTED}|{_UNQUOTED})(?:,(?:{_QUOTED}|{_UNQUOTED}))*$"
 
 # Why a line was not loaded.
 REASON_MISSING_HEADER = "missing_header"
@@ -84,7 +88,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     )
     joined = cleaned.join(headers, cleaned["file_name"] == headers["_hdr_file"], "left")
     text = F.col("_text")
-    fields = F.regexp_extract_all(text, F.lit(_FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), 1)
     status = (
         F.when(F.col("_header_ok").isNull(), F.lit(REASON_MISSING_HEADER))
         .when(~F.col("_header_ok"), F.lit(REASON_BAD_HEADER))
