@@ -202,3 +202,14 @@ def format_currency(rounded: str | Column) -> Column:
     v = _c(rounded)
     text = F.format_number(F.abs(v), 2)
     return F.when(v < 0, F.concat(F.lit("-$"), text)).otherwise(F.concat(F.lit("$"), text))
+
+
+def format_measure(col: str | Column, kind: str) -> Column:
+    """Display text of a measure: ``kind`` 'percent' takes a fraction and shows one place,
+    'currency' takes an amount and shows two, both rounded half away from zero."""
+    c = _c(col)
+    if kind == "percent":
+        return format_percent(F.round((c * F.lit(100)).cast("decimal(38,10)"), 1).cast("decimal(38,1)"))
+    if kind == "currency":
+        return format_currency(F.round(c.cast("decimal(38,10)"), 2).cast("decimal(38,2)"))
+    raise ValueError(f"unknown measure format {kind!r}; use 'percent' or 'currency'")

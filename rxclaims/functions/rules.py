@@ -66,14 +66,19 @@ def formulary_conflict(
     formulary: str | Column = "formulary_status",
     prior_auth: str | Column = "prior_auth_flag",
     status: str | Column = "claim_status",
+    as_filter: bool = False,
 ) -> Column:
-    """True for an off-formulary drug paid without prior authorization (exact spellings)."""
-    return F.coalesce(
+    """True for an off-formulary drug paid without prior authorization (exact spellings).
+
+    With ``as_filter`` the plain comparisons are returned (NULL where a field is NULL), which
+    a ``where`` treats the same and which Spark pushes down to the Parquet scan.
+    """
+    cond = (
         (_c(formulary) == F.lit("Off-Formulary"))
         & (_c(prior_auth) == F.lit("N"))
-        & (_c(status) == F.lit("Paid")),
-        F.lit(False),
+        & (_c(status) == F.lit("Paid"))
     )
+    return cond if as_filter else F.coalesce(cond, F.lit(False))
 
 
 def row_check_predicates() -> dict[str, Column]:

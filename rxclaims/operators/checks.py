@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxclaims.functions import measures as M
@@ -25,8 +25,8 @@ from rxclaims.functions.rules import (
 from rxclaims.operators.numbering import number_within_groups
 from rxclaims.schema import CLAIMS_COLUMNS, DUPLICATE_KEY, MONEY_SUM
 
-# Tie-break order inside a repeat group: claim ID first, then every other column in schema
-# order, so that the row chosen as a group's first is the same in every job.
+# Tie-break order inside a repeat group for jobs whose result depends on whole rows: claim ID
+# first, then every other column in schema order.
 CANONICAL_ORDER = ["claim_id", *[c for c in CLAIMS_COLUMNS if c != "claim_id"]]
 
 
@@ -126,7 +126,7 @@ def copay_logic_check(
 
 def formulary_conflict_check(df: DataFrame, ordered: bool = True) -> DataFrame:
     """Claims paid for an off-formulary drug without prior authorization."""
-    out = df.where(formulary_conflict()).select(
+    out = df.where(formulary_conflict(as_filter=True)).select(
         "claim_id", "member_id", "drug_name", "formulary_status", "prior_auth_flag",
         "claim_status", "paid_amount",
     )
@@ -176,7 +176,7 @@ def first_occurrence_claims(
     return best.select(*[F.col(k) if k in keys else F.col(f"_first.{k}") for k in cols])
 
 
-def executive_summary(df: DataFrame, error: F.Column | None = None) -> DataFrame:
+def executive_summary(df: DataFrame, error: Column | None = None) -> DataFrame:
     """One row: records, labelled errors, error percentage (2 places) and letter grade.
 
     ``error`` overrides the error predicate, for tables without an upstream label.

@@ -83,6 +83,108 @@ def default_members(n: int) -> int:
     return int(Decimal(n * DEFAULT_MEMBER_SHARE).quantize(Decimal(1), ROUND_HALF_EVEN))
 
 
+def assign_identifiers(rows: DataFrame, n: int, n_members: int, seed: int) -> DataFrame:
+    """Claim ID (zero-padded row number), member, prescriber and pharmacy IDs.
+
+    The claim ID is padded to the width of ``n``, so string order equals number order.
+    """
+    key, width = F.col("id"), len(str(max(n, 1)))
+
+    def npi_half(salt: str) -> Column:
+        return F.lpad(uniform_int(uniform(seed, key, salt), 0, 100000).cast("string"), 5, "0")
+
+    return rows.withColumns({
+        "claim_id": F.concat(F.lit("CLM"), F.lpad(key.cast("string"), width, "0")),
+        "member_id": F.concat(F.lit("M"), (F.lit(MEMBER_BASE) + uniform_int(
+            uniform(seed, key, "member"), 1, n_members + 1)).cast("string")),
+        "prescriber_npi": F.concat(npi_half("npi_hi"), npi_half("npi_lo")),
+        "pharmacy_id": F.concat(F.lit("PH"), uniform_int(
+            uniform(seed, key, "pharmacy"), PHARMACY_LOW, PHARMACY_HIGH).cast("string")),
+    })
+
+
+def assign_member_profile(rows: DataFrame, seed: int) -> DataFrame:
+    """Birth date, state and plan, drawn for each claim."""
+    key = F.col("id")
+    return rows.withColumns({
+        "member_dob": _days_after(DOB_START, uniform(seed, key, "dob"), (DOB_END - DOB_START).days),
+        "member_state": weighted_choice(uniform(seed, key, "state"), US_STATES),
+        "plan_type": weighted_choice(uniform(seed, key, "plan"), PLAN_TYPES, PLAN_TYPE_WEIGHTS),
+    })
+
+
+def assign_drugs(rows: DataFrame, catalog: DataFrame, n_drugs: int, seed: int) -> DataFrame:
+    """A uniform catalog drug per claim, bringing its name, code, tier and cost range.
+
+    The catalog is a small, fixed table (checked by the caller), so it is broadcast.
+    """
+    picked = rows.withColumn("_drug", uniform_int(uniform(seed, F.col("id"), "drug"), 0, n_drugs))
+    drugs = catalog.select(
+        F.col("drug_index").alias("_drug"), "drug_name", "ndc_code", "drug_tier",
+        (F.col("low_cost") * 100).cast("long").alias("_low"),
+        (F.col("high_cost") * 100).cast("long").alias("_high"),
+    )
+    return picked.join(F.broadcast(drugs), "_drug").drop("_drug")
+
+
+def assign_dates(rows: DataFrame, seed: int) -> DataFrame:
+    """Dispensing date in the year, and submission 0 to 3 days later."""
+    key = F.col("id")
+    dispensed = _days_after(DISPENSE_START, uniform(seed, key, "dispensed"),
+                            (DISPENSE_END - DISPENSE_START).days)
+    delay = uniform_int(uniform(seed, key, "delay"), 0, MAX_SUBMISSION_DELAY_DAYS + 1)
+    return rows.withColumn("dispensing_date", dispensed).withColumn(
+        "claim_submission_date", F.date_add("dispensing_date", delay)
+    )
+
+
+def assign_quantity(rows: DataFrame, seed: int) -> DataFrame:
+    """Days of supply, and quantity ``max(days, floor(days * m / d))``."""
+    key = F.col("id")
+    days = weighted_choice(uniform(seed, key, "days"), DAYS_SUPPLY)
+    mult = weighted_choice(uniform(seed, key, "qty_mult"), QUANTITY_MULTIPLIERS)
+    div = weighted_choice(uniform(seed, key, "qty_div"), QUANTITY_DIVISORS)
+    with_days = rows.withColumn("days_supply", days.cast("int"))
+    quantity = F.greatest(F.col("days_supply"), F.floor(F.col("days_supply") * mult / div).cast("int"))
+    return with_days.withColumn("quantity_dispensed", quantity.cast("int"))
+
+
+def assign_costs(rows: DataFrame, seed: int) -> DataFrame:
+    """Base cost in the drug's range; the plan pays 65% to 92% and the copay the rest.
+
+    Computed in whole cents, so paid equals plan paid plus copay exactly.
+    """
+    key = F.col("id")
+    base = F.col("_low") + F.floor(uniform(seed, key, "cost") * (F.col("_high") - F.col("_low") + 1))
+    share = F.lit(PLAN_SHARE_LOW) + uniform(seed, key, "share") * F.lit(PLAN_SHARE_HIGH - PLAN_SHARE_LOW)
+    with_base = rows.withColumn("_base", base.cast("long"))
+    plan = F.floor(F.col("_base") * share + F.lit(0.5)).cast("long")
+    return with_base.withColumn("_plan", plan).withColumns({
+        "paid_amount": _cents(F.col("_base")),
+        "copay_amount": _cents(F.col("_base") - F.col("_plan")),
+        "plan_paid_amount": _cents(F.col("_plan")),
+    }).drop("_base", "_plan", "_low", "_high")
+
+
+def assign_adjudication(rows: DataFrame, seed: int) -> DataFrame:
+    """Formulary status, prior authorization (more often for high tiers), claim status and a
+    rejection code on rejected claims only."""
+    key = F.col("id")
+    pa_rate = F.when(F.col("drug_tier").isin(HIGH_TIERS), F.lit(PRIOR_AUTH_RATE_HIGH_TIER)) \
+        .otherwise(F.lit(PRIOR_AUTH_RATE_OTHER))
+    status = weighted_choice(uniform(seed, key, "status"), CLAIM_STATUSES, CLAIM_STATUS_WEIGHTS)
+    with_status = rows.withColumn("claim_status", status)
+    return with_status.withColumns({
+        "formulary_status": F.when(uniform(seed, key, "formulary") < F.lit(OFF_FORMULARY_RATE),
+                                   F.lit("Off-Formulary")).otherwise(F.lit("On-Formulary")),
+        "prior_auth_flag": F.when(uniform(seed, key, "prior_auth") < pa_rate, F.lit("Y"))
+        .otherwise(F.lit("N")),
+        "rejection_code": F.when(F.col("claim_status") == "Rejected",
+                                 weighted_choice(uniform(seed, key, "rejection"), REJECTION_CODES)),
+        "data_quality_flag": F.lit(CLEAN),
+    })
+
+
 def generate_claims(
     spark: SparkSession,
     catalog: DataFrame,
@@ -96,72 +198,16 @@ def generate_claims(
     n_drugs = catalog.count()
     if n_drugs == 0 or n_drugs > 10000:
         raise ValueError(f"the drug catalog must hold 1 to 10000 drugs, not {n_drugs}")
-    width = len(str(max(n, 1)))
     parts = partitions or max(spark.sparkContext.defaultParallelism, n // 2_000_000 + 1)
     rows = spark.range(1, n + 1, numPartitions=parts)
-    key = F.col("id")
-
-    def u(salt: str) -> Column:
-        return uniform(seed, key, salt)
-
-    drawn = rows.select(
-        F.concat(F.lit("CLM"), F.lpad(key.cast("string"), width, "0")).alias("claim_id"),
-        F.concat(F.lit("M"), (F.lit(MEMBER_BASE) + uniform_int(u("member"), 1, members + 1))
-                 .cast("string")).alias("member_id"),
-        _days_after(DOB_START, u("dob"), (DOB_END - DOB_START).days).alias("member_dob"),
-        weighted_choice(u("state"), US_STATES).alias("member_state"),
-        weighted_choice(u("plan"), PLAN_TYPES, PLAN_TYPE_WEIGHTS).alias("plan_type"),
-        uniform_int(u("drug"), 0, n_drugs).alias("_drug"),
-        weighted_choice(u("days"), DAYS_SUPPLY).alias("days_supply"),
-        weighted_choice(u("qty_mult"), QUANTITY_MULTIPLIERS).alias("_mult"),
-        weighted_choice(u("qty_div"), QUANTITY_DIVISORS).alias("_div"),
-        F.concat(
-            F.lpad(uniform_int(u("npi_hi"), 0, 100000).cast("string"), 5, "0"),
-            F.lpad(uniform_int(u("npi_lo"), 0, 100000).cast("string"), 5, "0"),
-        ).alias("prescriber_npi"),
-        F.concat(F.lit("PH"), uniform_int(u("pharmacy"), PHARMACY_LOW, PHARMACY_HIGH)
-                 .cast("string")).alias("pharmacy_id"),
-        _days_after(DISPENSE_START, u("dispensed"), (DISPENSE_END - DISPENSE_START).days)
-        .alias("dispensing_date"),
-        uniform_int(u("delay"), 0, MAX_SUBMISSION_DELAY_DAYS + 1).alias("_delay"),
-        u("cost").alias("_u_cost"),
-        u("share").alias("_u_share"),
-        (u("formulary") < F.lit(OFF_FORMULARY_RATE)).alias("_off"),
-        u("prior_auth").alias("_u_pa"),
-        weighted_choice(u("status"), CLAIM_STATUSES, CLAIM_STATUS_WEIGHTS).alias("claim_status"),
-        weighted_choice(u("rejection"), REJECTION_CODES).alias("_code"),
-    )
-    drugs = catalog.select(
-        F.col("drug_index").alias("_drug"), "drug_name", "ndc_code", "drug_tier",
-        (F.col("low_cost") * 100).cast("long").alias("_low"),
-        (F.col("high_cost") * 100).cast("long").alias("_high"),
-    )
-    joined = drawn.join(F.broadcast(drugs), "_drug")
-    base_cents = F.col("_low") + F.floor(F.col("_u_cost") * (F.col("_high") - F.col("_low") + 1))
-    share = F.lit(PLAN_SHARE_LOW) + F.col("_u_share") * F.lit(PLAN_SHARE_HIGH - PLAN_SHARE_LOW)
-    plan_cents = F.floor(base_cents * share + F.lit(0.5)).cast("long")
-    high_tier = F.col("drug_tier").isin(HIGH_TIERS)
-    pa_rate = F.when(high_tier, F.lit(PRIOR_AUTH_RATE_HIGH_TIER)).otherwise(F.lit(PRIOR_AUTH_RATE_OTHER))
-    out = joined.select(
-        "claim_id", "member_id", "member_dob", "member_state", "plan_type", "drug_name",
-        "ndc_code", "drug_tier", F.col("days_supply").cast("int").alias("days_supply"),
-        F.greatest(
-            F.col("days_supply"),
-            F.floor(F.col("days_supply") * F.col("_mult") / F.col("_div")).cast("int"),
-        ).cast("int").alias("quantity_dispensed"),
-        "prescriber_npi", "pharmacy_id", "dispensing_date",
-        F.date_add("dispensing_date", F.col("_delay")).alias("claim_submission_date"),
-        _cents(base_cents).alias("paid_amount"),
-        _cents(base_cents - plan_cents).alias("copay_amount"),
-        _cents(plan_cents).alias("plan_paid_amount"),
-        F.when(F.col("_off"), F.lit("Off-Formulary")).otherwise(F.lit("On-Formulary"))
-        .alias("formulary_status"),
-        F.when(F.col("_u_pa") < pa_rate, F.lit("Y")).otherwise(F.lit("N")).alias("prior_auth_flag"),
-        "claim_status",
-        F.when(F.col("claim_status") == "Rejected", F.col("_code")).alias("rejection_code"),
-        F.lit(CLEAN).alias("data_quality_flag"),
-    )
-    return out.select(*CLAIMS_COLUMNS)
+    rows = assign_identifiers(rows, n, members, seed)
+    rows = assign_member_profile(rows, seed)
+    rows = assign_drugs(rows, catalog, n_drugs, seed)
+    rows = assign_dates(rows, seed)
+    rows = assign_quantity(rows, seed)
+    rows = assign_costs(rows, seed)
+    rows = assign_adjudication(rows, seed)
+    return rows.select(*CLAIMS_COLUMNS)
 
 
 # --- exact-size sampling -----------------------------------------------------------------
@@ -232,6 +278,43 @@ def choose_exactly(df: DataFrame, k: int, seed: int, key: str = "claim_id") -> D
 
 # --- defects -----------------------------------------------------------------------------
 
+def inject_invalid_ndc(df: DataFrame, where: Column, seed: int, key: str = "claim_id") -> DataFrame:
+    """Replace the drug code of the ``where`` rows with one of the planted bad codes."""
+    bad = weighted_choice(uniform(seed, F.col(key), "bad_ndc"), BAD_NDC_CODES)
+    return df.withColumn("ndc_code", F.when(where, bad).otherwise(F.col("ndc_code")))
+
+
+def inject_missing_npi(df: DataFrame, where: Column) -> DataFrame:
+    """Blank the prescriber ID of the ``where`` rows."""
+    return df.withColumn("prescriber_npi", F.when(where, F.lit("")).otherwise(F.col("prescriber_npi")))
+
+
+def inject_date_mismatch(df: DataFrame, where: Column, seed: int, key: str = "claim_id") -> DataFrame:
+    """Move the submission of the ``where`` rows to 1 to 9 days before dispensing."""
+    early = F.date_sub("dispensing_date", uniform_int(uniform(seed, F.col(key), "early"), 1, 10))
+    return df.withColumn(
+        "claim_submission_date", F.when(where, early).otherwise(F.col("claim_submission_date"))
+    )
+
+
+def inject_copay_excess(df: DataFrame, where: Column, seed: int, key: str = "claim_id") -> DataFrame:
+    """Set the copay of the ``where`` rows to the paid amount plus 5.00 to 50.00; the other
+    amounts stay, so they no longer add up."""
+    cents = uniform_int(uniform(seed, F.col(key), "copay_excess"), 500, 5001)
+    inflated = (F.col("paid_amount") + cents.cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
+    return df.withColumn("copay_amount", F.when(where, inflated).otherwise(F.col("copay_amount")))
+
+
+def inject_formulary_conflict(df: DataFrame, where: Column) -> DataFrame:
+    """Make the ``where`` rows off-formulary, paid and without prior authorization."""
+    return df.withColumns({
+        "formulary_status": F.when(where, F.lit("Off-Formulary")).otherwise(F.col("formulary_status")),
+        "prior_auth_flag": F.when(where, F.lit("N")).otherwise(F.col("prior_auth_flag")),
+        "claim_status": F.when(where, F.lit("Paid")).otherwise(F.col("claim_status")),
+        "rejection_code": F.when(where, F.lit(None).cast("string")).otherwise(F.col("rejection_code")),
+    })
+
+
 def inject_defects(
     df: DataFrame, rate: float = 0.15, seed: int = 42, weights: Sequence[float] | None = None,
     key: str = "claim_id",
@@ -239,36 +322,19 @@ def inject_defects(
     """Plant labelled defects in exactly ``round_half_even(n * rate)`` distinct rows.
 
     Each chosen row gets one defect type, drawn independently (equal weights by default), and
-    its label. Other rows and columns are unchanged.
+    its label. Other rows and columns are unchanged. ``key`` must identify rows uniquely.
     """
     n = df.count()
     k = round_half_even(n * rate)
     marked = choose_exactly(df, k, seed, key)
-    kcol = F.col(key)
-    defect = weighted_choice(uniform(seed, kcol, "defect_type"), DEFECT_LABELS,
+    defect = weighted_choice(uniform(seed, F.col(key), "defect_type"), DEFECT_LABELS,
                              weights or [1.0] * len(DEFECT_LABELS))
     marked = marked.withColumn("_defect", F.when(F.col("_chosen"), defect))
     d = F.col("_defect")
-
-    def when_defect(label: str, value: Column, col: str) -> Column:
-        return F.when(d == F.lit(label), value).otherwise(F.col(col)).alias(col)
-
-    bad_ndc = weighted_choice(uniform(seed, kcol, "bad_ndc"), BAD_NDC_CODES)
-    early = F.date_sub("dispensing_date", uniform_int(uniform(seed, kcol, "early"), 1, 10))
-    excess_cents = uniform_int(uniform(seed, kcol, "copay_excess"), 500, 5001)
-    inflated = (F.col("paid_amount") + excess_cents.cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
-    conflict = d == F.lit("FORMULARY_CONFLICT")
-    replaced = {
-        "ndc_code": when_defect("INVALID_NDC", bad_ndc, "ndc_code"),
-        "prescriber_npi": when_defect("MISSING_NPI", F.lit(""), "prescriber_npi"),
-        "claim_submission_date": when_defect("DATE_MISMATCH", early, "claim_submission_date"),
-        "copay_amount": when_defect("COPAY_EXCEEDS_PAID", inflated, "copay_amount"),
-        "formulary_status": when_defect("FORMULARY_CONFLICT", F.lit("Off-Formulary"),
-                                        "formulary_status"),
-        "prior_auth_flag": when_defect("FORMULARY_CONFLICT", F.lit("N"), "prior_auth_flag"),
-        "claim_status": when_defect("FORMULARY_CONFLICT", F.lit("Paid"), "claim_status"),
-        "rejection_code": F.when(conflict, F.lit(None).cast("string"))
-        .otherwise(F.col("rejection_code")).alias("rejection_code"),
-        "data_quality_flag": F.coalesce(d, F.col("data_quality_flag")).alias("data_quality_flag"),
-    }
-    return marked.select(*[replaced.get(c, F.col(c)) for c in CLAIMS_COLUMNS])
+    out = inject_invalid_ndc(marked, d == "INVALID_NDC", seed, key)
+    out = inject_missing_npi(out, d == "MISSING_NPI")
+    out = inject_date_mismatch(out, d == "DATE_MISMATCH", seed, key)
+    out = inject_copay_excess(out, d == "COPAY_EXCEEDS_PAID", seed, key)
+    out = inject_formulary_conflict(out, d == "FORMULARY_CONFLICT")
+    out = out.withColumn("data_quality_flag", F.coalesce(d, F.col("data_quality_flag")))
+    return out.select(*CLAIMS_COLUMNS)
