@@ -10,6 +10,7 @@ claims table, so a run's memory needs do not grow with the table.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -19,16 +20,24 @@ from pyspark.sql import functions as F
 from rxclaims.operators import analytics as A
 from rxclaims.operators import checks as C
 from rxclaims.operators import reports as R
+from rxclaims.operators import validation_passes as V
+from rxclaims.operators.dashboard_cube import dashboard_cube, datasets_from_cube, kpi_from_measures
 from rxclaims.operators.violations import FAILED_CHECKS, with_check_flags
 from rxclaims.schema import CLAIMS_COLUMNS, CLAIMS_SCHEMA
 
 
 def snapshot(spark: SparkSession, claims: DataFrame) -> DataFrame:
-    """The claims as of now: a reader over exactly the files the table holds at this moment."""
-    files = claims.inputFiles()
+    """The claims as of now: a reader over exactly the files the table holds at this moment.
+
+    The files' common folder is kept as the base path, so partition columns encoded in folder
+    names are still discovered.
+    """
+    files = [unquote(f) for f in claims.inputFiles()]
     if not files:
         return claims
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(*files)
+    base = os.path.commonpath([os.path.dirname(f) for f in files]) if len(files) > 1 \
+        else os.path.dirname(files[0])
+    return spark.read.schema(CLAIMS_SCHEMA).option("basePath", base).parquet(*files)
 
 
 @dataclass
@@ -71,9 +80,38 @@ def validation_sets(claims: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 def run_validation_suite(
     spark: SparkSession, claims: DataFrame, output: str, mode: str = "overwrite"
 ) -> RunResult:
-    """Write the eleven result sets of the validation run; return the graded summary."""
+    """Write the eleven result sets of the validation run; return the graded summary.
+
+    Four passes over the claims instead of eleven: one global aggregate for the record
+    audit, completeness counts and executive summary; one scan that lists the rows failing
+    the drug-code, date, copay and formulary checks; the repeat-submission numbering; and one
+    grouped pass for the rejection, tier and month summaries. :func:`validation_sets` gives
+    the same result sets one query each.
+    """
     snap = snapshot(spark, claims)
-    tables = _write_all(validation_sets(snap), output, mode)
+    stage = os.path.join(output, "_stage")
+    tables: dict[str, str] = {}
+
+    audit_path = os.path.join(stage, "audit")
+    V.audit_aggregate(snap).write.mode(mode).parquet(audit_path)
+    audit = spark.read.parquet(audit_path)
+    lists_path = os.path.join(stage, "violation_lists")
+    V.violation_lists(snap).write.mode(mode).partitionBy(V.RESULT_SET).parquet(lists_path)
+    lists = spark.read.parquet(lists_path)
+    summary_path = os.path.join(stage, "summaries")
+    V.summary_cube(snap).write.mode(mode).parquet(summary_path)
+    summaries = spark.read.parquet(summary_path)
+
+    sets: dict[str, Callable[[], DataFrame]] = {
+        "record_count_audit": lambda: V.audit_record_counts(audit),
+        "completeness_check": lambda: V.audit_completeness(audit),
+        **{name: (lambda n=name: V.violation_list(lists, n)) for name in V.LIST_COLUMNS},
+        "duplicate_claim_detection": lambda: C.duplicate_claim_detection(snap, ordered=False),
+        **{name: (lambda n=name: V.summary_from_cube(summaries, n)) for name in V.SUMMARIES},
+        "executive_summary": lambda: V.audit_executive_summary(audit),
+    }
+    order = list(validation_sets(snap))
+    tables = _write_all({name: sets[name] for name in order}, output, mode)
     headline = spark.read.parquet(tables["executive_summary"])
     return RunResult(output, tables, headline)
 
@@ -109,9 +147,22 @@ def refresh_dashboard(
     plan_types: Sequence[str] | None = None,
     mode: str = "overwrite",
 ) -> RunResult:
-    """Write every dashboard dataset under one plan selection; return the KPI cards."""
-    snap = snapshot(spark, claims)
-    tables = _write_all(dashboard_sets(snap, plan_types), output, mode)
+    """Write every dashboard dataset under one plan selection; return the KPI cards.
+
+    Three passes over the claims, whatever the number of visuals: the cube behind all grouped
+    datasets (written once under ``_cube`` and read back), the KPI cards, and the flagged
+    records table. :func:`dashboard_sets` gives the same datasets one query each.
+    """
+    sel = R.slice_by_plan(snapshot(spark, claims), plan_types)
+    cube_path = os.path.join(output, "_cube")
+    dashboard_cube(sel).write.mode(mode).parquet(cube_path)
+    from_cube = datasets_from_cube(spark.read.parquet(cube_path))
+    sets: dict[str, Callable[[], DataFrame]] = {
+        "kpi_cards": lambda: kpi_from_measures(sel),
+        "flagged_records": lambda: R.flagged_records(sel),
+    }
+    sets.update({name: (lambda d=d: d) for name, d in from_cube.items()})
+    tables = _write_all(sets, output, mode)
     return RunResult(output, tables, spark.read.parquet(tables["kpi_cards"]))
 
 
