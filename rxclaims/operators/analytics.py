@@ -238,3 +238,46 @@ __all__ = [
     "tier_spend_by_plan",
     "tier_spend_concentration",
 ]
+
+
+LATE_SUBMISSION_DAYS = 30
+
+
+def late_submission_report(df: DataFrame, late_after_days: int = LATE_SUBMISSION_DAYS) -> DataFrame:
+    """Per pharmacy and dispensing month: claims, claims submitted more than
+    ``late_after_days`` days after dispensing, their share (2 places) and their paid total.
+
+    Late claims distort month-end reporting; this ranks where they come from. Rows with either
+    date NULL count as claims but never as late.
+    """
+    late = F.coalesce(
+        F.datediff("claim_submission_date", "dispensing_date") > F.lit(late_after_days), F.lit(False)
+    )
+    grouped = df.groupBy("pharmacy_id", month_start().alias("month_start")).agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.count_if(late).alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("paid_amount"))), F.lit(0).cast(MONEY_SUM))
+        .cast(MONEY_SUM).alias("late_paid"),
+    )
+    return grouped.select(
+        "pharmacy_id", "month_start", "claim_rows", "late_rows",
+        M.ratio_half_up("late_rows", "claim_rows", 2, precision=5).alias("late_pct"),
+        "late_paid",
+    )
+
+
+def member_profile_conflicts(df: DataFrame) -> DataFrame:
+    """Members whose birth date, state or plan type differ across their claims.
+
+    One row per non-NULL member ID with more than one distinct non-NULL value in any of the
+    three fields: the claim rows and the number of distinct values of each field.
+    """
+    grouped = df.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.count_distinct("member_dob").alias("dob_values"),
+        F.count_distinct("member_state").alias("state_values"),
+        F.count_distinct("plan_type").alias("plan_values"),
+    )
+    return grouped.where(
+        (F.col("dob_values") > 1) | (F.col("state_values") > 1) | (F.col("plan_values") > 1)
+    )

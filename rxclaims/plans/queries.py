@@ -149,6 +149,16 @@ def formulary_conflict_exposure_by_plan(spark: SparkSession, base_dir: str) -> D
     return A.formulary_conflict_exposure_by_plan(_claims(spark, base_dir))
 
 
+def late_submission_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late submissions (over 30 days) per pharmacy and dispensing month."""
+    return A.late_submission_report(_claims(spark, base_dir))
+
+
+def member_profile_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members whose birth date, state or plan differ across their claims."""
+    return A.member_profile_conflicts(_claims(spark, base_dir))
+
+
 # --- violations across checks ------------------------------------------------------------
 
 def claim_violation_register(spark: SparkSession, base_dir: str) -> DataFrame:
