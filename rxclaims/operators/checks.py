@@ -22,7 +22,7 @@ from rxclaims.functions.rules import (
     npi_missing,
     submitted_before_dispensed,
 )
-from rxclaims.operators.numbering import number_within_groups
+from rxclaims.operators.numbering import ROW_ID, number_within_groups, with_row_id
 from rxclaims.schema import CLAIMS_COLUMNS, DUPLICATE_KEY, MONEY_SUM
 
 # Tie-break order inside a repeat group for jobs whose result depends on whole rows: claim ID
@@ -192,3 +192,30 @@ def executive_summary(df: DataFrame, error: Column | None = None) -> DataFrame:
         pct.alias("error_rate_pct"),
         M.quality_grade(pct).alias("data_quality_grade"),
     )
+
+
+def resubmission_status_changes(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) -> DataFrame:
+    """Repeat submissions whose claim status differs from the first submission's.
+
+    The first row of each repeat group is the smallest claim ID (NULL first), ties broken by
+    status. Every later row whose status is not the first's (NULL compared as a value) is
+    returned with the first's claim ID and status. The first rows come from a partially
+    aggregated ``min`` per group, joined back on the group key and matched on a row ID.
+    """
+    tagged = with_row_id(df.select(*keys, "claim_id", "claim_status"))
+    first = tagged.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
+        F.min(F.struct("claim_id", "claim_status", ROW_ID)).alias("_first")
+    )
+    cond = None
+    for k in keys:
+        term = tagged[k].eqNullSafe(first[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    joined = tagged.join(first, cond, "inner")
+    changed = (F.col(ROW_ID) != F.col(f"_first.{ROW_ID}")) & ~F.col("claim_status").eqNullSafe(
+        F.col("_first.claim_status")
+    )
+    return joined.where(changed).select(
+        "claim_id", *[k for k in keys], "claim_status",
+        F.col("_first.claim_id").alias("first_claim_id"),
+        F.col("_first.claim_status").alias("first_claim_status"),
+    )

@@ -82,6 +82,11 @@ def first_occurrence_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.first_occurrence_claims(_claims(spark, base_dir))
 
 
+def resubmission_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeat submissions whose status differs from the first submission's."""
+    return C.resubmission_status_changes(_claims(spark, base_dir))
+
+
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records, labelled errors, error percentage and the letter grade."""
     return C.executive_summary(_claims(spark, base_dir))
