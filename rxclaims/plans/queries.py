@@ -13,6 +13,7 @@ from rxclaims.functions import measures as M
 from rxclaims.operators import analytics as A
 from rxclaims.operators import approx as X
 from rxclaims.operators import checks as C
+from rxclaims.operators import label_model as L
 from rxclaims.operators import reports as R
 from rxclaims.operators import violations as V
 from rxclaims.plans import csv_exchange as X_csv
@@ -261,6 +262,12 @@ def approx_distinct_members_by_month(spark: SparkSession, base_dir: str) -> Data
     return X.approx_distinct_members_by_month(_claims(spark, base_dir))
 
 
+def defect_label_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit a decision tree of the defect label on the training split of the labelled claims;
+    every claim row with its split, label, predicted label and confidence."""
+    return L.classify_defect_labels(_claims(spark, base_dir))
+
+
 # --- dashboard datasets ------------------------------------------------------------------
 
 def slice_by_plan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Every job keeps its progress (source offsets and operator state) in a checkpoint folder, so a
 stopped job restarts where it left off and counts every row exactly once:
 
-* Stateless jobs (violation alerts) append to a Parquet file sink, whose commit log makes the
-  output exactly-once.
+* Stateless jobs (violation alerts, predicted labels) append to a Parquet file sink, whose
+  commit log makes the output exactly-once.
 * Running aggregates (quality summary, monthly trend, KPI cards) keep their groups in the
   state store and write the complete result of each micro-batch as a snapshot
   (:func:`write_snapshot`). Snapshots alternate between two slots, so a batch that fails
@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +36,7 @@ from rxclaims.functions import measures as M
 from rxclaims.functions.rules import is_labelled_error, row_check_predicates
 from rxclaims.operators.analytics import with_totals
 from rxclaims.operators.checks import duplicate_claim_detection
+from rxclaims.operators.label_model import CONFIDENCE, PREDICTED, predict_labels
 from rxclaims.operators.numbering import number_within_groups
 from rxclaims.schema import CLAIMS_SCHEMA, CSV_LINES_SCHEMA, DUPLICATE_KEY, MONEY_SUM
 from rxclaims.sources.csv_lines import classify_lines, rejected_lines, typed_claims
@@ -191,6 +193,21 @@ def start_violation_alerts(
                   available_now=available_now)
 
 
+# --- predicted labels ---------------------------------------------------------------------
+
+def start_label_predictions(
+    stream: DataFrame, model: PipelineModel, output: str, checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append every arriving claim row with the defect label the fitted model predicts for
+    it (see :mod:`rxclaims.operators.label_model`); the features are row-level, so no state
+    is kept between micro-batches."""
+    scored = predict_labels(model, stream).select(
+        "claim_id", "member_id", "data_quality_flag", PREDICTED, CONFIDENCE
+    )
+    return _start(scored, checkpoint, "append", path=output, available_now=available_now)
+
+
 # --- repeat submissions --------------------------------------------------------------------
 
 def start_duplicate_counts(
