@@ -10,13 +10,14 @@ number of claims, so every dataset is then a cheap selection from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxclaims.functions import measures as M
 from rxclaims.functions.rules import is_flagged
 from rxclaims.operators.analytics import month_start
+from rxclaims.operators.ranking import top_n_with_ties
 from rxclaims.operators.reports import tier_order
 from rxclaims.schema import MONEY_SUM
 
@@ -89,9 +90,7 @@ def datasets_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
     rate = F.coalesce(F.try_divide(F.col("flagged").cast("double"), F.col("rows").cast("double")),
                       F.lit(0.0))
     drugs = _axis(cube, "drug").select("drug_name", "total_paid")
-    ranked = drugs.withColumn(
-        "paid_rank", F.rank().over(Window.orderBy(F.col("total_paid").desc_nulls_last())).cast("int")
-    ).where(F.col("paid_rank") <= 10)
+    ranked = top_n_with_ties(drugs, "total_paid", 10, rank_col="paid_rank")
     days = _axis(cube, "day")
     bounds = days.agg(F.min("calendar_date").alias("_lo"), F.max("calendar_date").alias("_hi"))
     calendar = bounds.where(F.col("_lo").isNotNull()).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rxclaims.functions import measures as M
 from rxclaims.functions.rules import is_flagged
 from rxclaims.operators.analytics import month_start
+from rxclaims.operators.ranking import top_n_with_ties
 from rxclaims.schema import DRUG_TIERS, MONEY_SUM
 
 FLAGGED_RECORD_COLUMNS = [
@@ -164,13 +165,14 @@ def top_drugs_by_paid(
     With ties (the default) every drug whose rank is at most ``n`` is kept, so more than ``n``
     rows can return; ``paid_rank`` is 1 plus the number of drugs with a larger total. Without
     ties exactly the first ``n`` are kept, ties broken by drug name, numbered ``position``.
-    Both plans are distributed top-k: Spark limits each partition before one task ranks.
+    Both plans are distributed: the tied cut ranks distinct totals (see
+    :func:`top_n_with_ties`) and the exact cut limits each partition before one task numbers
+    the ``n`` survivors.
     """
     grouped = _paid_by_drug(slice_by_plan(df, plan_types))
     if with_ties:
-        w = Window.orderBy(F.col("total_paid").desc_nulls_last())
-        out = grouped.withColumn("paid_rank", F.rank().over(w)).where(F.col("paid_rank") <= n)
-        out = out.select("drug_name", "total_paid", F.col("paid_rank").cast("int"))
+        out = top_n_with_ties(grouped, "total_paid", n, rank_col="paid_rank")
+        out = out.select("drug_name", "total_paid", "paid_rank")
         if ordered:
             out = out.orderBy("paid_rank", F.col("drug_name").asc_nulls_last())
         return out
@@ -181,14 +183,14 @@ def top_drugs_by_paid(
 
 
 def top_drugs_by_paid_per_plan(df: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` drugs by total paid within each plan type, keeping ties."""
+    """Top ``n`` drugs by total paid within each plan type, keeping ties.
+
+    Ranked per plan on salted distinct totals, so a plan with most of the drugs is not ranked
+    in one task.
+    """
     grouped = _paid_by_drug(df, by=("plan_type",))
-    w = Window.partitionBy("plan_type").orderBy(F.col("total_paid").desc_nulls_last())
-    return (
-        grouped.withColumn("paid_rank", F.rank().over(w))
-        .where(F.col("paid_rank") <= n)
-        .select("plan_type", "drug_name", "total_paid", F.col("paid_rank").cast("int"))
-    )
+    out = top_n_with_ties(grouped, "total_paid", n, by=("plan_type",), rank_col="paid_rank")
+    return out.select("plan_type", "drug_name", "total_paid", "paid_rank")
 
 
 def formulary_breakdown(df: DataFrame, plan_types: Sequence[str] | None = None) -> DataFrame:
