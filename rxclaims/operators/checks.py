@@ -22,7 +22,9 @@ from rxclaims.functions.rules import (
     npi_missing,
     submitted_before_dispensed,
 )
-from rxclaims.operators.numbering import ROW_ID, number_within_groups, with_row_id
+from rxclaims.operators.numbering import (
+    ROW_ID, number_within_groups, rows_alone_in_group, rows_in_repeated_groups, with_row_id,
+)
 from rxclaims.schema import CLAIMS_COLUMNS, DUPLICATE_KEY, MONEY_SUM
 
 # Tie-break order inside a repeat group for jobs whose result depends on whole rows: claim ID
@@ -139,9 +141,14 @@ def duplicate_claim_detection(
     order_by: Sequence[str] = ("claim_id", "paid_amount"),
     ordered: bool = True,
 ) -> DataFrame:
-    """Repeat submissions: the second and later rows of each group in claim-ID order."""
+    """Repeat submissions: the second and later rows of each group in claim-ID order.
+
+    Only rows of groups with two or more rows are numbered; the row IDs that break full ties
+    are taken from the input scan before that filter.
+    """
     cols = list(dict.fromkeys(["claim_id", *keys, "paid_amount", *order_by]))
-    numbered = number_within_groups(df.select(*cols), keys, order_by, name="occurrence_number")
+    repeated = rows_in_repeated_groups(with_row_id(df.select(*cols)), keys)
+    numbered = number_within_groups(repeated, keys, order_by, name="occurrence_number")
     out = numbered.where(F.col("occurrence_number") > 1).select(
         "claim_id", "member_id", "ndc_code", "dispensing_date", "paid_amount", "occurrence_number"
     )
@@ -166,14 +173,17 @@ def first_occurrence_claims(
 ) -> DataFrame:
     """One row per repeat group, all columns: the first in ``order`` (claim ID, NULL first).
 
-    A partially aggregated ``min`` over a struct of the row, so even a very large group is
+    Rows alone in their group pass through; for groups of two or more rows the first is a
+    partially aggregated ``min`` over a struct of the row, so even a very large group is
     reduced before the shuffle.
     """
     cols = list(df.columns)
     order = [c for c in order if c in cols]
     rest = [c for c in cols if c not in order and c not in keys]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    return best.select(*[F.col(k) if k in keys else F.col(f"_first.{k}") for k in cols])
+    repeated = rows_in_repeated_groups(df, keys)
+    best = repeated.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    firsts = best.select(*[F.col(k) if k in keys else F.col(f"_first.{k}") for k in cols])
+    return rows_alone_in_group(df, keys).select(*cols).unionByName(firsts)
 
 
 def executive_summary(df: DataFrame, error: Column | None = None) -> DataFrame:
@@ -199,10 +209,11 @@ def resubmission_status_changes(df: DataFrame, keys: Sequence[str] = DUPLICATE_K
 
     The first row of each repeat group is the smallest claim ID (NULL first), ties broken by
     status. Every later row whose status is not the first's (NULL compared as a value) is
-    returned with the first's claim ID and status. The first rows come from a partially
-    aggregated ``min`` per group, joined back on the group key and matched on a row ID.
+    returned with the first's claim ID and status. Only groups of two or more rows are
+    examined; their first rows come from a partially aggregated ``min`` per group, joined
+    back on the group key and matched on a row ID.
     """
-    tagged = with_row_id(df.select(*keys, "claim_id", "claim_status"))
+    tagged = rows_in_repeated_groups(with_row_id(df.select(*keys, "claim_id", "claim_status")), keys)
     first = tagged.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
         F.min(F.struct("claim_id", "claim_status", ROW_ID)).alias("_first")
     )

@@ -6,9 +6,13 @@ group, sends every group to one task; a single hot group (a mail-order pharmacy'
 batch of re-sent copies) can then hold a large share of the table in one task. The operators
 here never do that:
 
+* :func:`rows_in_repeated_groups` keeps the rows whose group holds two or more rows. Group
+  sizes are a partially aggregated count, and the rows are matched to the repeated keys with
+  a semi join; when repeats are rare, adaptive execution broadcasts the repeated keys (after
+  its own size check) and no claim row is shuffled. The operators below work on that subset.
 * :func:`flag_repeats` marks every row except the first of its group. The first row is found
-  with a partially aggregated ``min`` per group and matched back on a unique row ID, so each
-  shuffle is balanced whatever the group sizes.
+  with a partially aggregated ``min`` per repeated group and matched back on a unique row ID,
+  so each shuffle is balanced whatever the group sizes.
 * :func:`number_within_groups` gives each row its 1-based position in its group. Rows are
   globally range-sorted (range partitioning splits a hot group over many tasks) and
   checkpointed; each row's global position is its partition offset plus its index in the
@@ -50,21 +54,51 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df if ROW_ID in df.columns else df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
+def _match_repeated_groups(df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key_alias = [(k, f"_rep_key_{i}") for i, k in enumerate(keys)]
+    repeated = (
+        df.groupBy(*[F.col(k).alias(a) for k, a in key_alias])
+        .agg(F.count(F.lit(1)).alias("_group_rows"))
+        .where(F.col("_group_rows") >= 2)
+    )
+    return df.join(repeated, _null_safe_on(df, repeated, key_alias), how)
+
+
+def rows_in_repeated_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose group of ``keys`` holds two or more rows.
+
+    NULL keys form groups of their own, as in ``GROUP BY``. Singletons can be neither a
+    repeat nor a later occurrence, so the ordering work that follows skips them.
+    """
+    return _match_repeated_groups(df, keys, "left_semi")
+
+
+def rows_alone_in_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` that are the only row of their group of ``keys``."""
+    return _match_repeated_groups(df, keys, "left_anti")
+
+
 def flag_repeats(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str = "is_repeat"
 ) -> DataFrame:
     """Add boolean ``flag``: false for the first row of each group in ``order``, true otherwise.
 
-    Exactly one row per group is not a repeat, so a group of k rows has k-1 repeats. The
-    result keeps ``_row_id``.
+    Exactly one row per group is not a repeat, so a group of k rows has k-1 repeats. Only
+    rows of repeated groups are ordered; the IDs of their repeats are then matched back to
+    all rows. The result keeps ``_row_id``.
     """
     tagged = with_row_id(df)
-    first = tagged.groupBy(*keys).agg(
+    cols = list(dict.fromkeys([*keys, *order, ROW_ID]))
+    candidates = rows_in_repeated_groups(tagged.select(*cols), keys)
+    first = candidates.groupBy(*keys).agg(
         F.min(F.struct(*[F.col(c) for c in [*order, ROW_ID]])).alias("_first")
     )
-    firsts = first.select(F.col(f"_first.{ROW_ID}").alias("_first_id"), F.lit(True).alias("_is_first"))
-    joined = tagged.join(firsts, tagged[ROW_ID] == firsts["_first_id"], "left")
-    return joined.withColumn(flag, F.col("_is_first").isNull()).drop("_first_id", "_is_first")
+    first_ids = first.select(F.col(f"_first.{ROW_ID}").alias("_first_id"))
+    repeat_ids = candidates.select(F.col(ROW_ID).alias("_repeat_id")).join(
+        first_ids, F.col("_repeat_id") == F.col("_first_id"), "left_anti"
+    )
+    joined = tagged.join(repeat_ids, tagged[ROW_ID] == repeat_ids["_repeat_id"], "left")
+    return joined.withColumn(flag, F.col("_repeat_id").isNotNull()).drop("_repeat_id")
 
 
 def number_within_groups(

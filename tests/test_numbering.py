@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rxclaims.operators.numbering import flag_repeats, number_within_groups
+from rxclaims.operators.numbering import (
+    flag_repeats, number_within_groups, rows_alone_in_group, rows_in_repeated_groups,
+)
 
 SCHEMA = "g string, k int, claim_id string, v int"
 
@@ -59,3 +61,14 @@ def test_flag_repeats_keeps_exactly_the_first(spark, partitions):
     expected = Counter(k[:4] for k, n in brute_force(rows).items() if k[4] == 1 for _ in range(n))
     assert firsts == expected
     assert len(flagged) == len(rows)
+
+
+def test_rows_in_repeated_groups_keeps_groups_of_two_or_more(spark):
+    rows = skewed_rows(5) + [("solo", 9, "C9999", 1), (None, 9, "C9998", 1)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    got = Counter(tuple(r) for r in rows_in_repeated_groups(df, ["g", "k"]).collect())
+    alone = Counter(tuple(r) for r in rows_alone_in_group(df, ["g", "k"]).collect())
+    sizes = Counter((r[0], r[1]) for r in rows)
+    assert got == Counter(r for r in rows if sizes[(r[0], r[1])] >= 2)
+    assert alone == Counter(r for r in rows if sizes[(r[0], r[1])] == 1)
+    assert ("solo", 9, "C9999", 1) not in got and (None, 9, "C9998", 1) not in got
