@@ -226,12 +226,24 @@ def start_duplicate_counts(
 def read_duplicates(spark: SparkSession, output: str, chunk: int = 100_000) -> DataFrame:
     """Repeat submissions from the latest counts: rows numbered 2 or higher per group.
 
-    A (group, claim ID) seen ``k`` times stands for ``k`` rows; they are re-expanded in chunks
-    of at most ``chunk`` rows spread over tasks, then numbered with the skew-safe operator.
+    A (group, claim ID) seen ``k`` times stands for ``k`` rows. Only groups holding two or
+    more rows are kept; their rows are re-expanded in chunks of at most ``chunk`` rows spread
+    over tasks, then numbered with the skew-safe operator.
     """
-    latest = spark.read.parquet(output).groupBy(*DUPLICATE_KEY, "claim_id").agg(
+    counts = spark.read.parquet(output).groupBy(*DUPLICATE_KEY, "claim_id").agg(
         F.max("rows").alias("rows")
     )
+    key_alias = [(k, f"_grp_{k}") for k in DUPLICATE_KEY]
+    repeated = (
+        counts.groupBy(*[F.col(k).alias(a) for k, a in key_alias])
+        .agg(F.sum("rows").alias("_group_rows"))
+        .where(F.col("_group_rows") >= 2)
+    )
+    on = None
+    for k, a in key_alias:
+        term = counts[k].eqNullSafe(repeated[a])
+        on = term if on is None else on & term
+    latest = counts.join(repeated, on, "left_semi")
     starts = latest.select(
         *DUPLICATE_KEY, "claim_id", "rows",
         F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(chunk))).alias("_start"),
