@@ -54,9 +54,11 @@ def clean_line(col: str | Column = "line") -> Column:
 
 
 def _unquote(raw: Column) -> Column:
-    """A field without its enclosing double quotes, inner doubled quotes made single."""
-    inner = F.regexp_replace(F.substring(raw, 2, 2**31 - 1), '"\\z', "")
-    return F.when(raw.rlike('(?s)^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(raw)
+    """A field of an accepted line without its enclosing double quotes, inner doubled quotes
+    made single. On accepted lines a field that starts with a quote is a whole quoted field,
+    so plain string functions suffice; no regular expression runs per field."""
+    inner = raw.substr(F.lit(2), F.length(raw) - 2)
+    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
 
 
 def _typed(field: Column, dtype: T.DataType) -> Column:
