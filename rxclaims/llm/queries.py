@@ -11,21 +11,47 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxclaims.llm.license_scan import scan_licenses
 from rxclaims.llm.piece_codec import encode_pieces
+from rxclaims.llm.sequence_packing import pack_sequences
+from rxclaims.llm.simhash import simhash_components
 from rxclaims.llm.texts import read_table
 from rxclaims.llm.token_counts import count_tokens
+from rxclaims.llm.window_packing import pack_windows
 
 
 def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(read_table(spark, folder, "documents")).drop("spans")
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact tokens of every document, and whether they exceed a context of 1,024."""
     spec = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
     return count_tokens(read_table(spark, folder, "documents"), spec, limit=1024)
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids in binary rows of 2,048, filled by best-fit decreasing."""
+    spec = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    return pack_sequences(read_table(spark, folder, "documents"), spec, end_id=50256, width=2048)
+
+
 def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     return encode_pieces(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model").read_bytes())
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in sequences of at most 4,096, in reading order."""
+    spec = tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
+    return pack_windows(read_table(spark, folder, "documents"), spec, end_id=2, width=4096, with_ids=False)
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints are linked at 3 or fewer differing bits."""
+    return simhash_components(read_table(spark, folder, "documents"), shingle=3, radius=3)
