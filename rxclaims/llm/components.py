@@ -40,9 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if seen == before or not seen[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct()
-            )
+            roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node") + 0)
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
         before = seen
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))

@@ -10,13 +10,16 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rxclaims.llm.embedding_dedup import embedding_components
 from rxclaims.llm.license_scan import scan_licenses
 from rxclaims.llm.piece_codec import encode_pieces
 from rxclaims.llm.sequence_packing import pack_sequences
 from rxclaims.llm.simhash import simhash_components
 from rxclaims.llm.texts import read_table
 from rxclaims.llm.token_counts import count_tokens
+from rxclaims.llm.topk_search import top_inner_products
 from rxclaims.llm.window_packing import pack_windows
 
 
@@ -24,6 +27,16 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that are linked at a cosine of 0.95 or more."""
+    return embedding_components(read_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licenses(read_table(spark, folder, "documents")).drop("spans")
