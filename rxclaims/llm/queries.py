@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from rxclaims.llm.embedding_dedup import embedding_components
 from rxclaims.llm.license_scan import scan_licenses
+from rxclaims.llm.personal_data import find_personal_data
 from rxclaims.llm.piece_codec import encode_pieces
+from rxclaims.llm.quality import score_quality
 from rxclaims.llm.sequence_packing import pack_sequences
 from rxclaims.llm.simhash import simhash_components
 from rxclaims.llm.texts import read_table
@@ -68,3 +70,20 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked at 3 or fewer differing bits."""
     return simhash_components(read_table(spark, folder, "documents"), shingle=3, radius=3)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by fixed formats and by contexts learned from them."""
+    return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def keep_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which labelled documents are worth keeping: of good quality and not toxic."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return read_table(spark, folder, "labels").select("doc_id", good.alias("keep"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The co-trained classifier's score of every document, and whether it is kept."""
+    scored = score_quality(read_table(spark, folder, "documents"), keep_labels(spark, folder))
+    return scored.select("doc_id", "quality_score", "quality_keep")

@@ -169,3 +169,10 @@ def simhash_components(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Da
     return hashed.join(classes, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The documents, all columns, without those linked to a smaller ``doc_id``, directly or over
+    others. Rows that share a ``doc_id`` stay or go together; rows without one stay."""
+    copies = simhash_components(docs.where("doc_id is not null"), shingle, radius).where("doc_id <> component_id")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
