@@ -105,9 +105,9 @@ def split_column(holdout_percent: int = HOLDOUT_PERCENT) -> Column:
     )
 
 
-def label_pipeline(max_depth: int = 8, seed: int = 7) -> Pipeline:
+def label_pipeline(max_depth: int = 8, seed: int = 7, max_bins: int = 64) -> Pipeline:
     """Index categoricals (all in one pass) and the label, assemble the features and fit a
-    decision tree."""
+    decision tree. ``max_bins`` must exceed the number of values of every category."""
     indexer = StringIndexer(
         inputCols=[_CAT + c for c in CATEGORICAL], outputCols=[_IDX + c for c in CATEGORICAL],
         handleInvalid="keep", stringOrderType="alphabetAsc",
@@ -120,7 +120,7 @@ def label_pipeline(max_depth: int = 8, seed: int = 7) -> Pipeline:
     tree = DecisionTreeClassifier(
         featuresCol=_FEATURES, labelCol=_LABEL_IDX, predictionCol="_prediction",
         probabilityCol="_probability", rawPredictionCol="_raw", maxDepth=max_depth,
-        maxBins=64, seed=seed, cacheNodeIds=True, checkpointInterval=5,
+        maxBins=max_bins, seed=seed, cacheNodeIds=True, checkpointInterval=5,
     )
     return Pipeline(stages=[indexer, label_indexer, assembler, tree])
 
@@ -129,7 +129,8 @@ def train_label_model(labelled: DataFrame, max_depth: int = 8) -> PipelineModel:
     """Fit the label model on claims with a label. Rows without one are left out."""
     checkpoint_root(labelled.sparkSession)
     rows = with_features(labelled.where(F.col(LABEL).isNotNull()))
-    model = label_pipeline(max_depth).fit(rows)
+    values = rows.agg(*(F.count_distinct(_CAT + c) for c in CATEGORICAL)).first()
+    model = label_pipeline(max_depth, max_bins=max(64, max(values) + 2)).fit(rows)
     labels = model.stages[1].labels
     to_text = IndexToString(inputCol="_prediction", outputCol=PREDICTED, labels=labels)
     return PipelineModel(stages=[*model.stages, to_text])
@@ -149,10 +150,15 @@ def classify_defect_labels(
     """Train on the training split of the labelled claims and score every row.
 
     One row per input row: claim, member, the split it fell in, its label (NULL when
-    unlabelled), the predicted label and the prediction's confidence.
+    unlabelled), the predicted label and the prediction's confidence. Without a labelled claim
+    to learn from, both are NULL.
     """
     tagged = claims.withColumn(SPLIT, split_column(holdout_percent))
-    model = train_label_model(tagged.where(F.col(SPLIT) == TRAIN).drop(SPLIT), max_depth)
+    training = tagged.where(F.col(SPLIT) == TRAIN).drop(SPLIT)
+    if training.isEmpty():
+        unknown = {PREDICTED: F.lit(None).cast("string"), CONFIDENCE: F.lit(None).cast("double")}
+        return tagged.withColumns(unknown).select("claim_id", "member_id", SPLIT, LABEL, PREDICTED, CONFIDENCE)
+    model = train_label_model(training, max_depth)
     scored = predict_labels(model, tagged)
     return scored.select("claim_id", "member_id", SPLIT, LABEL, PREDICTED, CONFIDENCE)
 

@@ -6,18 +6,24 @@
 * :func:`ingest_claim_lines` loads raw lines of incoming files into a claims table and a
   quarantine table. It appends only lines whose (file, line number) the target does not hold
   yet, so running it again over files already loaded adds nothing.
+* :func:`merge_claim_feed` brings the claims book up to date from a feed of such lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from rxclaims.schema import CLAIMS_COLUMNS, CLAIMS_SCHEMA
 from rxclaims.session import fresh_folder
 from rxclaims.sources.csv_files import claims_csv_lines, read_claims_csv, write_claims_csv
 from rxclaims.sources.csv_lines import classify_lines, rejected_lines, typed_claims
 
 LINE_KEY = ["file_name", "line_number"]
+FILE_BUCKET = "file_bucket"
+FILE_BUCKETS = 256
+REASON_NO_CLAIM_ID = "missing_claim_id"
 
 
 def export_claims_csv(df: DataFrame, path: str) -> DataFrame:
@@ -33,27 +39,62 @@ def claims_csv_round_trip(spark: SparkSession, df: DataFrame, path: str | None =
     return read_claims_csv(spark, folder)
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FILE_BUCKET, F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int"))
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, buckets: list[int]) -> None:
     """Append ``rows`` to the Parquet table at ``path``, leaving out (file, line) keys that it
-    already holds. Only the keys of files present in ``rows`` are read from the table."""
+    already holds. The table is partitioned by a bucket of the file name, so only the ``buckets``
+    of the incoming files are read."""
+    rows = _bucketed(rows)
     try:
-        existing = spark.read.parquet(path).select(*LINE_KEY)
-    except AnalysisException:
+        existing = spark.read.schema(rows.schema).parquet(path)
+    except AnalysisException:  # the table does not exist yet
         existing = None
     if existing is not None:
-        files = rows.select("file_name").distinct()
-        existing = existing.join(files, "file_name", "left_semi")
-        rows = rows.join(existing, LINE_KEY, "left_anti")
-    rows.write.mode("append").parquet(path)
+        held = existing.where(F.col(FILE_BUCKET).isin(buckets)).select(FILE_BUCKET, *LINE_KEY)
+        rows = rows.join(held, [FILE_BUCKET, *LINE_KEY], "left_anti").select(*rows.columns)
+    rows.write.mode("append").partitionBy(FILE_BUCKET).parquet(path)
 
 
 def ingest_claim_lines(
     spark: SparkSession, lines: DataFrame, claims_path: str, quarantine_path: str
 ) -> DataFrame:
     """Load incoming CSV lines: append accepted rows and quarantined lines, skipping lines a
-    previous run already loaded. Returns the accepted rows of this input."""
+    previous run already loaded. Returns the claims table's rows of the incoming files."""
+    buckets = [r[0] for r in _bucketed(lines.select("file_name")).select(FILE_BUCKET).distinct().collect()]
     classified = classify_lines(lines)
     accepted = typed_claims(classified)
-    _append_new(spark, accepted, claims_path)
-    _append_new(spark, rejected_lines(classified), quarantine_path)
-    return accepted
+    _append_new(spark, accepted, claims_path, buckets)
+    _append_new(spark, rejected_lines(classified), quarantine_path, buckets)
+    loaded = spark.read.schema(_bucketed(accepted).schema).parquet(claims_path)
+    files = _bucketed(lines.select("file_name").distinct())
+    return loaded.where(F.col(FILE_BUCKET).isin(buckets)).join(
+        files, [FILE_BUCKET, "file_name"], "left_semi"
+    ).select(*accepted.columns)
+
+
+def merge_claim_feed(
+    spark: SparkSession, book: DataFrame, arrivals: DataFrame, claims_path: str, quarantine_path: str
+) -> DataFrame:
+    """Write the claims book brought up to date from ``arrivals``, and return it.
+
+    For every claim ID of the feed its newest row, by arrival, file name and line number, takes
+    the place of all rows that the book has under that ID. Rejected files and lines, and rows
+    without a claim ID, go to the quarantine with a reason.
+    """
+    classified = classify_lines(arrivals, keep=["arrived_at"])
+    rows = typed_claims(classified, keep=["arrived_at"])
+    newest = (
+        rows.where("claim_id is not null").groupBy("claim_id")
+        .agg(F.max(F.struct("arrived_at", "file_name", "line_number", *CLAIMS_COLUMNS)).alias("row"))
+    )
+    kept = book.select(*CLAIMS_COLUMNS).join(newest.select("claim_id"), "claim_id", "left_anti")
+    merged = kept.select(*CLAIMS_COLUMNS).union(newest.select(*(f"row.{c}" for c in CLAIMS_COLUMNS)))
+    merged.write.parquet(claims_path)
+    nameless = rows.where("claim_id is null").select("file_name", "line_number").join(
+        arrivals.select("file_name", "line_number", "line"), ["file_name", "line_number"]
+    ).select("file_name", "line_number", F.lit(REASON_NO_CLAIM_ID).alias("reason"), "line")
+    rejected_lines(classified).union(nameless).write.parquet(quarantine_path)
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(claims_path)

@@ -13,14 +13,18 @@ from rxclaims.functions import measures as M
 from rxclaims.operators import analytics as A
 from rxclaims.operators import approx as X
 from rxclaims.operators import checks as C
+from rxclaims.operators import fills
 from rxclaims.operators import label_model as L
 from rxclaims.operators import reports as R
+from rxclaims.operators import standardize as Z
 from rxclaims.operators import violations as V
 from rxclaims.plans import csv_exchange as X_csv
 from rxclaims.plans import suites as S
 from rxclaims.session import fresh_folder
-from rxclaims.sources.csv_lines import load_claim_lines
-from rxclaims.sources.tables import read_claims, read_csv_lines
+from rxclaims.sources.tables import (
+    read_arrivals, read_catalog, read_claims, read_csv_lines, stream_arrivals,
+)
+from rxclaims.streaming import pending
 
 # Selections used by the example slicer and drill-through queries.
 EXAMPLE_PLAN_SELECTION = ["Medicare Part D", "Medicaid"]
@@ -363,8 +367,25 @@ def formulary_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- CSV exchange ------------------------------------------------------------------------
 
 def load_claims_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed claims from the accepted lines of the incoming claim CSV files."""
-    return load_claim_lines(read_csv_lines(spark, base_dir))
+    """Load the incoming claim CSV files into a claims table, quarantining what fails; the
+    loaded rows."""
+    out = fresh_folder(spark, "claims-load")
+    return X_csv.ingest_claim_lines(spark, read_csv_lines(spark, base_dir), f"{out}/claims", f"{out}/quarantine")
+
+
+def merge_claim_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The claims book after merging a feed of claim files: new claims added, corrected ones
+    replaced."""
+    out = fresh_folder(spark, "claims-merge")
+    book, feed = _claims(spark, base_dir), read_arrivals(spark, base_dir)
+    return X_csv.merge_claim_feed(spark, book, feed, f"{out}/claims", f"{out}/quarantine")
+
+
+def pending_claim_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of arriving claim files whose header has not arrived yet, with their age."""
+    out = fresh_folder(spark, "claim-arrivals")
+    pending.start_arrivals(stream_arrivals(spark, base_dir), f"{out}/lines", f"{out}/progress").awaitTermination()
+    return pending.pending_lines(spark, f"{out}/lines")
 
 
 def export_claims_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,6 +398,34 @@ def claims_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return X_csv.claims_csv_round_trip(spark, _claims(spark, base_dir))
 
 
+def standardize_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The claims with codes and categories in their standard spellings; every change is
+    recorded in a table beside them."""
+    out = fresh_folder(spark, "claims-standard")
+    compared = Z.with_standard_values(_claims(spark, base_dir), read_catalog(spark, base_dir))
+    Z.value_changes(compared).write.parquet(f"{out}/changes")
+    standard = Z.standardized(compared)
+    standard.write.parquet(f"{out}/claims")
+    return spark.read.schema(standard.schema).parquet(f"{out}/claims")
+
+
+# --- single fills ------------------------------------------------------------------------
+
+def early_refills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid claims whose member still had supply of the drug from an earlier fill."""
+    return fills.early_refills(_claims(spark, base_dir))
+
+
+def claim_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid claims outside the drug's cost range in the catalog."""
+    return fills.claim_price_outliers(_claims(spark, base_dir), read_catalog(spark, base_dir))
+
+
+def prescriber_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims, members, rejections and payments of every prescriber."""
+    return fills.prescriber_report(_claims(spark, base_dir))
+
+
 # --- end-to-end runs ---------------------------------------------------------------------
 
 def claims_validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,3 +438,8 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every dashboard dataset (no plan selection) to a fresh folder; the KPI cards."""
     run = S.refresh_dashboard(spark, _claims(spark, base_dir), fresh_folder(spark, "dashboard"))
     return run.headline
+
+
+def claims_intake_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the incoming files, validate and report on their claims; one graded row per file."""
+    return S.run_intake(spark, read_csv_lines(spark, base_dir), fresh_folder(spark, "intake")).headline

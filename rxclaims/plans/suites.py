@@ -1,7 +1,7 @@
 """End-to-end batch runs: the validation suite, the dashboard refresh and the quarantine split.
 
-Each run reads one snapshot of the claims table (the exact list of its files, taken once), so
-every result set of the run sees the same rows even if the table is appended to meanwhile.
+Each run works on the claims as given, filters included. A DataFrame read from a path keeps the
+list of files that it found then, so all result sets see the same rows even if the table grows.
 Result sets are written as Parquet tables under one output folder, one sub-folder each. Every
 result set is its own Spark job over the narrow set of columns it needs; no run caches the
 claims table, so a run's memory needs do not grow with the table.
@@ -10,34 +10,21 @@ claims table, so a run's memory needs do not grow with the table.
 from __future__ import annotations
 
 import os
-from urllib.parse import unquote
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxclaims.functions import measures as M
 from rxclaims.operators import analytics as A
 from rxclaims.operators import checks as C
 from rxclaims.operators import reports as R
 from rxclaims.operators import validation_passes as V
 from rxclaims.operators.dashboard_cube import dashboard_cube, datasets_from_cube, kpi_from_measures
 from rxclaims.operators.violations import FAILED_CHECKS, with_check_flags
-from rxclaims.schema import CLAIMS_COLUMNS, CLAIMS_SCHEMA
-
-
-def snapshot(spark: SparkSession, claims: DataFrame) -> DataFrame:
-    """The claims as of now: a reader over exactly the files the table holds at this moment.
-
-    The files' common folder is kept as the base path, so partition columns encoded in folder
-    names are still discovered.
-    """
-    files = [unquote(f) for f in claims.inputFiles()]
-    if not files:
-        return claims
-    base = os.path.commonpath([os.path.dirname(f) for f in files]) if len(files) > 1 \
-        else os.path.dirname(files[0])
-    return spark.read.schema(CLAIMS_SCHEMA).option("basePath", base).parquet(*files)
+from rxclaims.plans.csv_exchange import ingest_claim_lines
+from rxclaims.schema import CLAIMS_COLUMNS, CLAIMS_SCHEMA, CLEAN
 
 
 @dataclass
@@ -78,7 +65,7 @@ def validation_sets(claims: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 
 
 def run_validation_suite(
-    spark: SparkSession, claims: DataFrame, output: str, mode: str = "overwrite"
+    spark: SparkSession, claims: DataFrame, output: str, mode: str = "errorifexists"
 ) -> RunResult:
     """Write the eleven result sets of the validation run; return the graded summary.
 
@@ -88,29 +75,29 @@ def run_validation_suite(
     grouped pass for the rejection, tier and month summaries. :func:`validation_sets` gives
     the same result sets one query each.
     """
-    snap = snapshot(spark, claims)
     stage = os.path.join(output, "_stage")
     tables: dict[str, str] = {}
 
     audit_path = os.path.join(stage, "audit")
-    V.audit_aggregate(snap).write.mode(mode).parquet(audit_path)
+    V.audit_aggregate(claims).write.mode(mode).parquet(audit_path)
     audit = spark.read.parquet(audit_path)
     lists_path = os.path.join(stage, "violation_lists")
-    V.violation_lists(snap).write.mode(mode).partitionBy(V.RESULT_SET).parquet(lists_path)
-    lists = spark.read.parquet(lists_path)
+    found = V.violation_lists(claims)
+    found.write.mode(mode).partitionBy(V.RESULT_SET).parquet(lists_path)
+    lists = spark.read.schema(found.schema).parquet(lists_path)
     summary_path = os.path.join(stage, "summaries")
-    V.summary_cube(snap).write.mode(mode).parquet(summary_path)
+    V.summary_cube(claims).write.mode(mode).parquet(summary_path)
     summaries = spark.read.parquet(summary_path)
 
     sets: dict[str, Callable[[], DataFrame]] = {
         "record_count_audit": lambda: V.audit_record_counts(audit),
         "completeness_check": lambda: V.audit_completeness(audit),
         **{name: (lambda n=name: V.violation_list(lists, n)) for name in V.LIST_COLUMNS},
-        "duplicate_claim_detection": lambda: C.duplicate_claim_detection(snap, ordered=False),
+        "duplicate_claim_detection": lambda: C.duplicate_claim_detection(claims, ordered=False),
         **{name: (lambda n=name: V.summary_from_cube(summaries, n)) for name in V.SUMMARIES},
         "executive_summary": lambda: V.audit_executive_summary(audit),
     }
-    order = list(validation_sets(snap))
+    order = list(validation_sets(claims))
     tables = _write_all({name: sets[name] for name in order}, output, mode)
     headline = spark.read.parquet(tables["executive_summary"])
     return RunResult(output, tables, headline)
@@ -145,7 +132,7 @@ def refresh_dashboard(
     claims: DataFrame,
     output: str,
     plan_types: Sequence[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> RunResult:
     """Write every dashboard dataset under one plan selection; return the KPI cards.
 
@@ -153,7 +140,7 @@ def refresh_dashboard(
     datasets (written once under ``_cube`` and read back), the KPI cards, and the flagged
     records table. :func:`dashboard_sets` gives the same datasets one query each.
     """
-    sel = R.slice_by_plan(snapshot(spark, claims), plan_types)
+    sel = R.slice_by_plan(claims, plan_types)
     cube_path = os.path.join(output, "_cube")
     dashboard_cube(sel).write.mode(mode).parquet(cube_path)
     from_cube = datasets_from_cube(spark.read.parquet(cube_path))
@@ -167,15 +154,39 @@ def refresh_dashboard(
 
 
 def split_and_write_quarantine(
-    spark: SparkSession, claims: DataFrame, output: str, mode: str = "overwrite"
+    spark: SparkSession, claims: DataFrame, output: str, mode: str = "errorifexists"
 ) -> RunResult:
     """Write the passing rows as the clean claims table and the failing rows, with their
     failed check names, as the quarantine table, in one pass over the claims."""
-    flagged = with_check_flags(snapshot(spark, claims).select(*CLAIMS_COLUMNS))
-    outcome = F.when(F.size(FAILED_CHECKS) == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-    (flagged.select(*CLAIMS_COLUMNS, FAILED_CHECKS, outcome.alias("outcome"))
-     .write.mode(mode).partitionBy("outcome").parquet(output))
-    clean_path = os.path.join(output, "outcome=clean")
-    quarantine_path = os.path.join(output, "outcome=quarantine")
-    clean = spark.read.parquet(output).where(F.col("outcome") == "clean").select(*CLAIMS_COLUMNS)
-    return RunResult(output, {"clean": clean_path, "quarantine": quarantine_path}, clean)
+    flagged = with_check_flags(claims.select(*CLAIMS_COLUMNS)).select(*CLAIMS_COLUMNS, FAILED_CHECKS)
+    stage = os.path.join(output, "_stage")
+    flagged.withColumn("passed", F.size("failed_checks") == 0).write.mode(mode).partitionBy("passed").parquet(stage)
+    split = spark.read.schema(flagged.schema.add("passed", "boolean")).parquet(stage)
+    tables = {name: os.path.join(output, name) for name in ("clean", "quarantine")}
+    split.where("passed").select(*CLAIMS_COLUMNS).write.mode(mode).parquet(tables["clean"])
+    split.where("not passed").drop("passed").write.mode(mode).parquet(tables["quarantine"])
+    return RunResult(output, tables, spark.read.schema(CLAIMS_SCHEMA).parquet(tables["clean"]))
+
+
+def run_intake(spark: SparkSession, lines: DataFrame, output: str) -> RunResult:
+    """Load incoming claim files, validate and report on the loaded claims, and grade every file.
+
+    Writes the loaded claims, the quarantine, the eleven validation result sets and the dashboard
+    datasets under ``output``; returns one graded row per file, rejected files included.
+    """
+    tables = {name: os.path.join(output, name) for name in ("claims", "quarantine")}
+    loaded = ingest_claim_lines(spark, lines, tables["claims"], tables["quarantine"])
+    claims = loaded.select(*CLAIMS_COLUMNS)
+    tables |= run_validation_suite(spark, claims, os.path.join(output, "validation")).tables
+    tables |= refresh_dashboard(spark, claims, os.path.join(output, "dashboard")).tables
+    flag = F.col("data_quality_flag")
+    counts = loaded.groupBy("file_name").agg(
+        F.count("claim_id").alias("records"), F.count(F.when(flag != CLEAN, flag)).alias("errors")
+    )
+    files = lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0, ["records", "errors"])
+    rate = M.ratio_half_up("errors", "records", places=2, precision=12)
+    graded = files.select(
+        "file_name", F.col("records").alias("total_records"), F.col("errors").alias("total_errors"),
+        rate.alias("error_rate_pct"), M.quality_grade(rate).alias("data_quality_grade"),
+    )
+    return RunResult(output, tables, graded)

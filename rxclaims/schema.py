@@ -61,6 +61,16 @@ CSV_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# A line of the later feed, with the time at which it arrived.
+ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_number", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+    ]
+)
+
 # Group key of a repeat submission: the same member, drug code and dispensing date.
 DUPLICATE_KEY = ["member_id", "ndc_code", "dispensing_date"]
 

@@ -20,6 +20,8 @@ into one task, so one very large file is split like any other skewed join key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,13 +31,14 @@ from rxclaims.schema import CLAIMS_COLUMNS, CLAIMS_SCHEMA, MONEY
 HEADER = ",".join(CLAIMS_COLUMNS)
 
 # One CSV field: a quoted value with doubled inner quotes, or an unquoted value that does not
-# start with a quote.
-_QUOTED = '"(?:[^"]|"")*"'
+# start with a quote. The quantifiers are possessive: they never give back what they took, so
+# a field of any length needs no stack.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 # Matched against the line with a comma put in front, so that every field, even an empty
 # first one, is found after its own comma.
 _FIELD_PATTERN = f',({_QUOTED}|[^,]*)'
-_UNQUOTED = '(?:[^,"][^,]*)?'
-_LINE_PATTERN = f"^(?:{_QUOTED}|{_UNQUOTED})(?:,(?:{_QUOTED}|{_UNQUOTED}))*$"
+_UNQUOTED = '(?:[^,"][^,]*+)?+'
+_LINE_PATTERN = f"^(?:{_QUOTED}|{_UNQUOTED})(?:,(?:{_QUOTED}|{_UNQUOTED}))*+$"
 
 # Why a line was not loaded.
 REASON_MISSING_HEADER = "missing_header"
@@ -76,14 +79,17 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no CSV typing rule for {dtype}")
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, headers: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each line with its cleaned text, split fields and a status.
 
     ``status`` is NULL for a line to load, 'header' or 'blank' for lines that are skipped, or
     the reason the line is rejected. ``headers`` holds the line 1 (file_name, line) of each
     file when it is not among ``lines``, as when a file's lines arrive after its header.
+    ``keep`` names further columns of ``lines`` to carry along.
     """
-    cleaned = lines.select("file_name", "line_number", "line", clean_line().alias("_text"))
+    cleaned = lines.select("file_name", "line_number", "line", clean_line().alias("_text"), *keep)
     first = cleaned.where(F.col("line_number") == 1) if headers is None else headers
     headers = first.select(
         F.col("file_name").alias("_hdr_file"), (clean_line() == F.lit(HEADER)).alias("_header_ok")
@@ -100,18 +106,18 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
         .when(F.size(fields) != len(CLAIMS_COLUMNS), F.lit(REASON_FIELD_COUNT))
     )
     return joined.select(
-        "file_name", "line_number", "line", fields.alias("_fields"), status.alias("status")
+        "file_name", "line_number", "line", fields.alias("_fields"), status.alias("status"), *keep
     )
 
 
-def typed_claims(classified: DataFrame) -> DataFrame:
+def typed_claims(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The accepted lines of :func:`classify_lines` as typed claims rows."""
     accepted = classified.where(F.col("status").isNull())
     typed = [
         _typed(_unquote(F.col("_fields")[i]), f.dataType).alias(f.name)
         for i, f in enumerate(CLAIMS_SCHEMA.fields)
     ]
-    return accepted.select("file_name", "line_number", *typed)
+    return accepted.select("file_name", "line_number", *keep, *typed)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxclaims.schema import CATALOG_SCHEMA, CLAIMS_SCHEMA, CSV_LINES_SCHEMA
+from rxclaims.schema import ARRIVALS_SCHEMA, CATALOG_SCHEMA, CLAIMS_SCHEMA, CSV_LINES_SCHEMA
 
 CLAIMS_TABLE = "pharmacy_claims"
 CSV_LINES_TABLE = "claim_csv_lines"
+ARRIVALS_TABLE = "claim_line_arrivals"
 CATALOG_TABLE = "drug_catalog"
 
 
@@ -44,3 +45,15 @@ def read_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``drug_catalog`` table (30 drugs; it does not grow with the claims)."""
     return spark.read.schema(CATALOG_SCHEMA).parquet(table_path(base_dir, CATALOG_TABLE))
+
+
+def read_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``claim_line_arrivals`` table: lines of a later feed, with their arrival times."""
+    return spark.read.schema(ARRIVALS_SCHEMA).parquet(table_path(base_dir, ARRIVALS_TABLE))
+
+
+def stream_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same table as a stream of its files. A stream takes a folder or a pattern, not a single
+    file; the pattern matches the table in either form."""
+    path = table_path(base_dir, ARRIVALS_TABLE)
+    return spark.readStream.schema(ARRIVALS_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")

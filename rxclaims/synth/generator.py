@@ -116,7 +116,7 @@ def assign_member_profile(rows: DataFrame, seed: int) -> DataFrame:
 def assign_drugs(rows: DataFrame, catalog: DataFrame, n_drugs: int, seed: int) -> DataFrame:
     """A uniform catalog drug per claim, bringing its name, code, tier and cost range.
 
-    The catalog is a small, fixed table (checked by the caller), so it is broadcast.
+    Spark broadcasts the catalog if it is small enough.
     """
     picked = rows.withColumn("_drug", uniform_int(uniform(seed, F.col("id"), "drug"), 0, n_drugs))
     drugs = catalog.select(
@@ -124,7 +124,7 @@ def assign_drugs(rows: DataFrame, catalog: DataFrame, n_drugs: int, seed: int) -
         (F.col("low_cost") * 100).cast("long").alias("_low"),
         (F.col("high_cost") * 100).cast("long").alias("_high"),
     )
-    return picked.join(F.broadcast(drugs), "_drug").drop("_drug")
+    return picked.join(drugs, "_drug").drop("_drug")
 
 
 def assign_dates(rows: DataFrame, seed: int) -> DataFrame:
@@ -196,8 +196,8 @@ def generate_claims(
     """``n`` synthetic claims with the 22 claims columns, every row labelled CLEAN."""
     members = default_members(n) if n_members is None else n_members
     n_drugs = catalog.count()
-    if n_drugs == 0 or n_drugs > 10000:
-        raise ValueError(f"the drug catalog must hold 1 to 10000 drugs, not {n_drugs}")
+    if n_drugs == 0:
+        raise ValueError("the drug catalog holds no drugs")
     parts = partitions or max(spark.sparkContext.defaultParallelism, n // 2_000_000 + 1)
     rows = spark.range(1, n + 1, numPartitions=parts)
     rows = assign_identifiers(rows, n, members, seed)
