@@ -11,7 +11,6 @@ Fitting uses samples of bounded size; scoring covers every document.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxclaims.llm.texts import ROWS_AT_ONCE
+from rxclaims.session import checkpoint_root
 
 SAMPLE = 8_000  # labelled documents, and as many unlabelled ones, that the fit reads
 ROUNDS = 3
@@ -48,14 +48,13 @@ def metadata_features(lang: str | None, source: str | None, n_chars: int | None)
 class View:
     """Logistic regression over the presence of features."""
 
-    def __init__(self, rows: list[set[str]]):
-        count = Counter(f for row in rows for f in row)
-        self.number = {f: k for k, f in enumerate(sorted(f for f, n in count.items() if n >= LEAST_DOCUMENTS))}
-        self.weights = np.zeros(len(self.number))
+    def __init__(self, features: list[str], rows: pa.ListArray):
+        """``rows`` lists for each document the numbers of its ``features``."""
+        self.features = features
+        self.weights = np.zeros(len(features))
         self.bias = 0.0
-        picked = [[self.number[f] for f in row if f in self.number] for row in rows]
-        self.sizes = np.array([len(p) for p in picked])
-        self.columns = np.array([c for p in picked for c in p], np.int64)
+        self.sizes = rows.value_lengths().to_numpy()
+        self.columns = rows.flatten().to_numpy()
         self.rows = np.repeat(np.arange(len(rows)), self.sizes)
 
     def margins(self) -> np.ndarray:
@@ -88,7 +87,7 @@ class View:
             self.bias -= 0.3 * error.sum() / np.sqrt(bias_square)
 
     def scorer(self) -> tuple[dict[str, float], float]:
-        return {f: float(self.weights[k]) for f, k in self.number.items() if self.weights[k]}, float(self.bias)
+        return {f: w for f, w in zip(self.features, self.weights.tolist()) if w}, float(self.bias)
 
 
 def calibrated(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -102,10 +101,9 @@ def calibrated(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def co_train(texts: list[set[str]], metadata: list[set[str]], labels: np.ndarray) -> tuple:
-    """Both fitted views and the weights that combine them. ``labels`` is 1 for documents to keep,
+def co_train(views: list[View], labels: np.ndarray) -> tuple:
+    """Both fitted views (text first) and the weights that combine them. ``labels`` is 1 for documents to keep,
     0 for others and NaN for unlabelled ones. A fifth of the labels is kept for the calibration."""
-    views = [View(texts), View(metadata)]
     labelled = np.flatnonzero(~np.isnan(labels))
     held = labelled[::5]
     base = labels.copy()
@@ -131,6 +129,18 @@ def metadata_columns(docs: DataFrame) -> list:
     return [(F.col(c) if c in docs.columns else F.lit(None)).cast(k).alias(c) for c, k in kinds.items()]
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+            rows = whole.slice(at, ROWS_AT_ONCE).to_pylist()
+            words = [list(text_features(r["text"] or "")) for r in rows]
+            facts = [list(metadata_features(r["lang"], r["source"], r["n_chars"])) for r in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r["keep"] for r in rows], pa.bool_()), pa.array(words, pa.list_(pa.string())), pa.array(facts, pa.list_(pa.string()))],
+                ["keep", "words", "facts"],
+            )
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple:
     """The co-trained model from at most about ``sample`` labelled documents and as many others.
     ``labels`` has ``doc_id`` and a boolean ``keep``; rows with nulls are left out, and of
@@ -144,14 +154,30 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple:
     own = docs.select("doc_id", "text", *metadata_columns(docs))
     known = own.join(F.broadcast(share(labels)), "doc_id")
     others = share(own).join(labels, "doc_id", "left_anti").withColumn("keep", F.lit(None).cast("boolean"))
-    texts, metadata, verdicts = [], [], []
-    for row in known.union(others.select(known.columns)).toLocalIterator():
-        texts.append(text_features(row.text or ""))
-        metadata.append(metadata_features(row.lang, row.source, row.n_chars))
-        verdicts.append(np.nan if row.keep is None else float(row.keep))
+    checkpoint_root(docs.sparkSession)
+    sampled = known.union(others.select(known.columns)).mapInArrow(
+        _features, "keep boolean, words array<string>, facts array<string>"
+    ).checkpoint()
+    # The features that enough sampled documents share; the sample's size bounds their number.
+    shared = {
+        view: [r[0] for r in sampled.select(F.explode(view)).groupBy("col").count().where(F.col("count") >= LEAST_DOCUMENTS).sort("col").collect()]
+        for view in ("words", "facts")
+    }
+    numbers = {view: {f: k for k, f in enumerate(features)} for view, features in shared.items()}
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                pa.array([[numbers[view][f] for f in row if f in numbers[view]] for row in batch[view].to_pylist()], pa.list_(pa.int32()))
+                for view in numbers
+            ]
+            yield pa.RecordBatch.from_arrays([batch["keep"], *rows], ["keep", *numbers])
+
+    rows = sampled.mapInArrow(numbered, "keep boolean, words array<int>, facts array<int>").toArrow()
+    verdicts = rows["keep"].cast(pa.int8()).cast(pa.float64()).to_numpy()
     if not np.isfinite(verdicts).any():
         return ({}, 0.0), ({}, 0.0), np.array([0.0, 0.0, 10.0])
-    return co_train(texts, metadata, np.array(verdicts))
+    return co_train([View(shared[view], rows[view].combine_chunks()) for view in numbers], verdicts)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:
