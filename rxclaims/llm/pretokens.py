@@ -16,9 +16,10 @@ import regex
 from tokenizers import Tokenizer
 
 # The split rule that the byte-level pre-tokenizer applies when its own regex is on.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Letters and digits of Latin text, for a pattern that the faster standard module can run.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
+# Letters and white space of Latin text, for a pattern that the faster standard module can run.
 LATIN_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af"
+LATIN_SPACE = r" \t-\r\x85\xa0"
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves, and the other bytes in
 # order as the characters from U+0100.
@@ -63,7 +64,8 @@ class Pretokenizer:
         steps = conf["pre_tokenizer"].get("pretokenizers", [conf["pre_tokenizer"]])
         split = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), BYTE_LEVEL_PATTERN)
         self.pieces = regex.compile(split).findall
-        self.latin_pieces = re.compile(split.replace(r"\p{L}", LATIN_LETTERS).replace(r"\p{N}", "0-9")).findall
+        latin = split.replace(r"\p{L}", LATIN_LETTERS).replace(r"\p{N}", "0-9").replace(r"\s", LATIN_SPACE)
+        self.latin_pieces = re.compile(latin).findall
         self.normalizes = conf["normalizer"] is not None
         self.specials = {t["content"]: t["id"] for t in conf["added_tokens"]}
         longest_first = sorted(self.specials, key=len, reverse=True)
@@ -80,21 +82,18 @@ class Pretokenizer:
         return unicodedata.normalize("NFC", text).lower() if self.normalizes else text
 
     def _sorted_in(self, char: str) -> None:
-        """Puts a character into the set of the first splitter that agrees with the library."""
+        """Finds out which patterns treat a character as the library does."""
         probe = f"x{char}x1{char}1 {char} .{char}. x{char}"
         spans = [span for _, span in self.plain.pre_tokenizer.pre_tokenize_str(probe)]
         pieces = [probe[a:b] for a, b in spans]
-        if self.normalizes and (
+        changed = self.normalizes and (
             unicodedata.combining(char)
-            or self.tokenizer.normalizer.normalize_str(probe) != re.sub(r"\s+", " ", self.normalized(probe))
-        ):
+            or self.tokenizer.normalizer.normalize_str(probe) != regex.sub(r"\s+", " ", self.normalized(probe))
+        )
+        if changed or self.pieces(probe) != pieces:
             self.unlike.add(char)
-        elif self.latin_pieces(probe) == pieces:
-            self.latin.add(char)
-        elif self.pieces(probe) == pieces:
-            self.alike.add(char)
         else:
-            self.unlike.add(char)
+            (self.latin if self.latin_pieces(probe) == pieces else self.alike).add(char)
 
     def split(self, text: str) -> list[str] | None:
         """The pre-tokens of a text without special strings, or None: leave it to the library."""
