@@ -78,6 +78,15 @@ def rows_alone_in_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _match_repeated_groups(df, keys, "left_anti")
 
 
+def repeat_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` that are not the first of their group in ``order``: k-1 rows of a group
+    of k. Only rows of repeated groups are moved."""
+    candidates = rows_in_repeated_groups(with_row_id(df), keys)
+    first = candidates.groupBy(*keys).agg(F.min(F.struct(*order, ROW_ID)).alias("_first"))
+    first_ids = first.select(F.col(f"_first.{ROW_ID}").alias("_first_id"))
+    return candidates.join(first_ids, F.col(ROW_ID) == F.col("_first_id"), "left_anti").drop(ROW_ID)
+
+
 def flag_repeats(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str = "is_repeat"
 ) -> DataFrame:

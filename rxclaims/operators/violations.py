@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rxclaims.functions import measures as M
 from rxclaims.functions.rules import row_check_predicates
 from rxclaims.operators.checks import CANONICAL_ORDER
-from rxclaims.operators.numbering import ROW_ID, flag_repeats
+from rxclaims.operators.numbering import ROW_ID, flag_repeats, repeat_rows
 from rxclaims.schema import (
     ALL_CHECKS, CHECK_FOR_LABEL, CLAIMS_COLUMNS, DUPLICATE_KEY, MONEY_SUM,
 )
@@ -56,15 +56,21 @@ def with_check_flags(
     return flagged.withColumn(FAILED_CHECKS, failed)
 
 
+def _violations(df: DataFrame, columns: Sequence[str], order: Sequence[str], duplicates: bool = True) -> DataFrame:
+    """``columns`` and ``check_name``, one row per row and failed check. Repeats are added as rows
+    of their own, so nothing is joined back to the claims that pass."""
+    flagged = with_check_flags(df, duplicates=False)
+    long = flagged.select(*columns, F.explode(FAILED_CHECKS).alias("check_name"))
+    if not duplicates:
+        return long
+    narrow = df.select(*dict.fromkeys([*DUPLICATE_KEY, *order, *columns]))
+    return long.union(repeat_rows(narrow, DUPLICATE_KEY, order).select(*columns, F.lit("duplicate_claim")))
+
+
 def claim_violation_register(df: DataFrame, duplicates: bool = True) -> DataFrame:
     """One row per input row and check it fails: claim, member, check name and label."""
-    cols = ["claim_id", "member_id", "data_quality_flag", "ndc_code", "prescriber_npi",
-            "dispensing_date", "claim_submission_date", "copay_amount", "paid_amount",
-            "formulary_status", "prior_auth_flag", "claim_status"]
-    flagged = with_check_flags(df.select(*cols), duplicates, order=BY_LABEL)
-    return flagged.select(
-        "claim_id", "member_id", F.explode(FAILED_CHECKS).alias("check_name"), "data_quality_flag"
-    )
+    long = _violations(df, ["claim_id", "member_id", "data_quality_flag"], BY_LABEL, duplicates)
+    return long.select("claim_id", "member_id", "check_name", "data_quality_flag")
 
 
 def _checks_dimension(df: DataFrame) -> DataFrame:
@@ -75,8 +81,7 @@ def _checks_dimension(df: DataFrame) -> DataFrame:
 
 def violation_exposure_summary(df: DataFrame) -> DataFrame:
     """Per check: violating rows, distinct claims among them and their paid total."""
-    flagged = with_check_flags(df.select(*CLAIMS_COLUMNS), order=BY_PAID)
-    long = flagged.select(F.explode(FAILED_CHECKS).alias("check_name"), "claim_id", "paid_amount")
+    long = _violations(df, ["claim_id", "paid_amount"], BY_PAID)
     per_check = long.groupBy("check_name").agg(
         F.count(F.lit(1)).alias("violating_rows"),
         F.count_distinct("claim_id").alias("distinct_claims"),
