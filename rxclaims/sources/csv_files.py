@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from rxclaims.schema import CLAIMS_COLUMNS, CLAIMS_SCHEMA
 
 DATE_FORMAT = "yyyy-MM-dd"
+# Keeps a file, which one task reads, at a few hundred megabytes.
+ROWS_PER_FILE = 1_000_000
 
 # Writer and reader options that give the layout above. The comment character is disabled
 # so that a value starting with '#' is not quoted.
@@ -50,17 +52,23 @@ READ_OPTIONS = {
 }
 
 
-def write_claims_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a claims table as a folder of CSV files, each starting with the header line."""
-    df.select(*CLAIMS_COLUMNS).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_claims_csv(
+    df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write a claims table as a folder of CSV files, each starting with the header line and
+    holding at most ``rows_per_file`` claims."""
+    options = WRITE_OPTIONS | {"maxRecordsPerFile": str(rows_per_file)}
+    df.select(*CLAIMS_COLUMNS).write.mode(mode).options(**options).csv(path)
 
 
-def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_claims_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read claim CSV files with the declared schema; headers must name the 22 columns.
 
+    With ``multi_line``, values may hold line breaks and each file is read by one task. Without
+    it, large files are split among tasks.
     Empty fields become NULL; an unparsable date or amount becomes NULL and the row stays.
     """
-    return spark.read.schema(CLAIMS_SCHEMA).options(**READ_OPTIONS).csv(path)
+    return spark.read.schema(CLAIMS_SCHEMA).options(**READ_OPTIONS | {"multiLine": str(multi_line).lower()}).csv(path)
 
 
 def csv_field(col: str, dtype: T.DataType) -> Column:

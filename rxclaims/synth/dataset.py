@@ -14,9 +14,11 @@ from rxclaims.synth.generator import generate_claims, inject_defects
 
 @dataclass
 class GeneratedDataset:
-    """The claims as read back from the written CSV folder, and the label summary."""
+    """The claims as read back from the written CSV folder, and the label summary as read back
+    from the table beside it."""
 
     path: str
+    summary_path: str
     claims: DataFrame
     summary: DataFrame
 
@@ -49,8 +51,11 @@ def generate_claims_dataset(
     n_members: int | None = None,
 ) -> GeneratedDataset:
     """Generate ``n`` claims, plant defects in ``rate`` of them, write one CSV folder at
-    ``path`` and read it back with the declared schema (empty strings come back NULL)."""
+    ``path`` and read it back with the declared schema (empty strings come back NULL). The label
+    summary is written as a table at ``path`` with ``-labels`` appended."""
     claims = inject_defects(generate_claims(spark, catalog, n, seed, n_members), rate, seed)
     write_claims_csv(claims, path)
     back = read_claims_csv(spark, path)
-    return GeneratedDataset(path, back, label_summary(back))
+    summary, summary_path = label_summary(back), f"{path.rstrip('/')}-labels"
+    summary.write.parquet(summary_path)
+    return GeneratedDataset(path, summary_path, back, spark.read.schema(summary.schema).parquet(summary_path))
