@@ -4,13 +4,16 @@ Addresses and numbers that match a strict format are the seeds. The word before
 lexical pattern. Spark joins patterns and instances into a graph and scores both in turn: a
 pattern is as good as the instances behind it, an instance as good as its best pattern.
 Identifiers that no format matches, but that stand behind a word used almost only before one kind
-of personal data, are then reported too.
+of personal data, are then reported too, however many they are: only what cannot be of that kind
+speaks against such a word. Where a word mostly stands before ordinary text, unknown identifiers
+behind it count against it as well.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -94,27 +97,61 @@ def as_text(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in sorted(spans))
 
 
-def learned_spans(scanned: DataFrame) -> DataFrame:
+def plain_followers(docs: DataFrame, words: set[str]) -> DataFrame:
+    """``word, plain``: before how many different tokens that are no identifiers each word stands."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        for _, texts in texts_of(batches):
+            found = set()
+            for text in texts:
+                if words.isdisjoint(text.lower().split()):
+                    continue
+                starts = sorted(c[1] for c in candidates(text, base_spans(text)))
+                word = ""
+                for m in re.finditer(r"\S+", text):
+                    token = m[0].lower()
+                    if word in words:
+                        k = bisect_left(starts, m.start())
+                        if k == len(starts) or starts[k] >= m.end():
+                            found.add((word, hashlib.md5(token.encode()).hexdigest()))
+                    word = token
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.string()) for k in (0, 1)], ["word", "follower"])
+
+    return docs.select("doc_id", "text").mapInArrow(pairs, "word string, follower string").distinct().groupBy("word").agg(F.count("*").alias("plain"))
+
+
+def learned_spans(scanned: DataFrame, docs: DataFrame) -> DataFrame:
     """``doc_id, content, extra``: the spans of identifiers that only the words before them give away.
 
-    ``scanned`` holds the candidates of each document. Repeated documents count once.
+    ``scanned`` holds the candidates of each of the ``docs``. Repeated documents count once.
     """
     places = scanned.select("doc_id", "content", F.explode("found").alias("f")).select("doc_id", "content", "f.*").where("word <> ''")
     graph = places.select("word", "instance", "kind").distinct().checkpoint()
-    instances = graph.select("word", "instance").distinct()
-    size = instances.groupBy("word").agg(F.count("*").alias("size"))
-    known = graph.where("kind >= 0").select("instance", "kind").distinct().withColumn("score", F.lit(1.0))
+    size = graph.groupBy("word").agg(
+        F.count("*").alias("size"), *(F.count_if(F.col("kind") == k).alias(c) for c, k in (("numbers", NUMBER), ("addresses", ADDRESS))),
+        F.greatest(*(F.count_if(F.expr(f"kind = {k} or kind = {NUMBER if k else ADDRESS}")) for k in range(len(KINDS)))).alias("fitting"),
+    )
+    # Only words with something to reveal that nothing else already rules out.
+    open_words = size.where(f"numbers + addresses > 0 and fitting >= {LEAST_INSTANCES} and fitting >= {CONFIDENT} * size").checkpoint()
+    words = {r.word for r in open_words.select("word").collect()}
+    plain = plain_followers(docs if words else docs.limit(0), words)
+    # The share of ordinary text behind a word is the weight of unknown identifiers against it.
+    size = open_words.join(plain, "word", "left").withColumn("doubt", F.expr("coalesce(plain, 0) / (coalesce(plain, 0) + size)")).checkpoint()
+    known = graph.where("kind >= 0").select("instance", F.col("kind").alias("learned")).distinct().withColumn("score", F.lit(1.0))
     for turn in range(ROUNDS):
         patterns = (
-            instances.join(known, "instance").groupBy("word", "kind")
-            .agg(F.sum("score").alias("gained"), F.count("*").alias("support"))
+            graph.join(known, "instance").where(f"kind = learned or {ALIKE}").groupBy("word", "learned")
+            .agg(F.sum("score").alias("gained"), F.count("*").alias("support"), F.count_if(F.col("kind") < 0).alias("revealed"))
             .where(F.col("support") >= LEAST_INSTANCES).join(size, "word")
-            .select("word", F.col("kind").alias("learned"), (F.col("gained") / F.col("size")).alias("score"))
+            .withColumn("unknown", F.expr("if(learned = 0, addresses, numbers) - revealed"))
+            .select("word", "learned", F.expr("gained / (size - unknown * (1 - doubt))").alias("score"))
             .where(F.col("score") >= CONFIDENT).checkpoint()
         )
         if turn < ROUNDS - 1:
-            gained = graph.join(patterns, "word").where(ALIKE).select("instance", F.col("learned").alias("kind"), "score")
-            known = known.union(gained).groupBy("instance", "kind").agg(F.max("score").alias("score")).checkpoint()
+            gained = graph.join(patterns, "word").where(ALIKE).select("instance", "learned", "score")
+            known = known.union(gained).groupBy("instance", "learned").agg(F.max("score").alias("score")).checkpoint()
     return (
         places.join(patterns, "word").where(ALIKE).groupBy("doc_id", "content")
         .agg(F.collect_set(F.struct(F.col("learned").alias("kind"), "start", "end")).alias("extra"))
@@ -122,7 +159,7 @@ def learned_spans(scanned: DataFrame) -> DataFrame:
 
 
 # Which learned kinds a token can be: addresses are e-mail, numbers are anything else.
-ALIKE = f"(kind = {ADDRESS} and learned = 0) or (kind = {NUMBER} and learned > 0)"
+ALIKE = f"((kind = {ADDRESS} and learned = 0) or (kind = {NUMBER} and learned > 0))"
 SCANNED = (
     "doc_id long, content long, n_email long, n_ip long, n_card long, n_phone long, base string, "
     "found array<struct<kind: int, start: int, end: int, word: string, instance: string>>"
@@ -163,7 +200,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     own = F.transform(F.filter("found", lambda s: s["kind"] >= 0), lambda s: F.struct(*(s[k].alias(k) for k in ("kind", "start", "end"))))
     every = F.array_sort(F.concat(own, F.coalesce("extra", F.filter(own, lambda s: F.lit(False)))))
     names = F.array(*map(F.lit, KINDS))
-    return scanned.join(learned_spans(scanned), ["doc_id", "content"], "left").select(
+    return scanned.join(learned_spans(scanned, docs), ["doc_id", "content"], "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.sha2("base", 256).alias("base_sha256"),
         F.array_join(F.transform(every, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",").alias("spans"),
     )
@@ -174,7 +211,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     ``[email]``, and ``n_chars`` set to the new length where it was not null. All rows and columns
     stay; a null text stays null."""
     checkpoint_root(docs.sparkSession)
-    learned = learned_spans(scan_personal_data(docs).select("doc_id", "content", "found").where(F.size("found") > 0).checkpoint())
+    learned = learned_spans(scan_personal_data(docs).select("doc_id", "content", "found").where(F.size("found") > 0).checkpoint(), docs)
     learned = learned.groupBy("doc_id").agg(F.collect_list(F.struct("content", "extra")).alias("learned"))
     columns, schema = docs.columns, docs.schema
 

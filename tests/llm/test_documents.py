@@ -65,6 +65,19 @@ def test_words_before_seeds_reveal_other_identifiers(spark):
     assert find_personal_data(docs.where("false")).count() == 0
 
 
+def test_many_unknown_identifiers_behind_a_telling_word(spark):
+    known = [f"phone: +1 555 010 {i:04} or the +1 555 011 {i:04} now" for i in range(40)]
+    unknown = [f"phone: 555-012-{i:04} or the 555-013-{i:04} now" for i in range(20)]
+    plain = [f"the {a}{b} cat" for a in "abcdefghij" for b in "abcdefghij"]
+    codes = [f"ref: +1 555 014 {i:04} and ref: x{i:05}" for i in range(20)]
+    docs = documents(spark, [*known, *unknown, *plain, *codes, "ref: 555-015-0000"])
+    masked = [r.text for r in mask_personal_data(docs).sort("doc_id").collect()]
+    assert set(masked[:40]) == {"phone: [phone] or the [phone] now"}
+    assert masked[40:60] == [f"phone: [phone] or the 555-013-{i:04} now" for i in range(20)]
+    assert masked[60:160] == plain and masked[-1] == "ref: 555-015-0000"
+    assert find_personal_data(docs).where("doc_id = 40").first().spans == "phone:7:19"
+
+
 def labelled(spark):
     """Plain documents, and others with one of two telling marks; even ids have labels."""
     rng = random.Random(6)
