@@ -35,6 +35,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Tokens that may be identifiers hold an at sign or a digit.
 CANDIDATE = re.compile(r"(?<!\S)(?=[^\s@]*[@0-9])\S+")
+LEAST_DIGITS = 5  # of a number that may be an identifier
+WHOLE = 7  # digits of a token that can be a number on its own, rather than a group of one
 ROUNDS = 3
 LEAST_INSTANCES = 10  # different instances that must support a pattern
 NUMBER, ADDRESS, OTHER = -1, -2, -3  # identifier-like tokens that no format matches
@@ -70,10 +72,14 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str, str]]:
-    """(kind, start, end, word before, instance) of seeds and of other identifier-like tokens."""
+    """(kind, start, end, word before, instance) of seeds and of other identifier-like tokens.
+
+    Groups of digits with single spaces between them, such as ``(555) 123 4567``, are one number.
+    """
     taken = sorted((start, end) for _, start, end in spans)
     found = list(spans)
-    k = 0
+    numbers = []  # start, end and digits
+    k, follows = 0, -1  # where the next group of the last number would begin
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         while k < len(taken) and taken[k][1] <= start:
@@ -81,10 +87,22 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
         if k < len(taken) and taken[k][0] < end:
             continue
         token = m[0].rstrip(".,;:!?)\"'")
+        digits = sum(map(token.count, "0123456789"))
         if "@" in token[1:-1]:
             found.append((ADDRESS, start, start + len(token)))
-        elif sum(map(token.count, "0123456789")) >= 5:
-            found.append((OTHER if any(map(str.isalpha, token)) else NUMBER, start, start + len(token)))
+        elif any(map(str.isalpha, token)):
+            if digits >= LEAST_DIGITS:
+                found.append((OTHER, start, start + len(token)))
+        elif digits:
+            if start == follows and text[start - 1] in " \xa0" and (digits < WHOLE or numbers[-1][2] < LEAST_DIGITS):
+                numbers[-1][1:] = start + len(token), numbers[-1][2] + digits
+            else:
+                numbers.append([start, start + len(token), digits])
+                depth = 0
+            depth += m[0].count("(") - m[0].count(")")
+            ends = digits >= WHOLE or depth < 0 or m[0][len(token) :] not in ("", ")")
+            follows = -1 if ends else end + 1
+    found += [(NUMBER, start, end) for start, end, digits in numbers if digits >= LEAST_DIGITS]
     out = []
     for kind, start, end in found:
         before = text[max(0, start - 60) : start].lower().split()

@@ -78,6 +78,15 @@ def test_many_unknown_identifiers_behind_a_telling_word(spark):
     assert find_personal_data(docs).where("doc_id = 40").first().spans == "phone:7:19"
 
 
+def test_numbers_written_in_groups(spark):
+    known = [f"phone: +1 555 010 {i:04} now" for i in range(20)]
+    grouped = ["555 123 4567", "0171 23 45 67", "(555) 123-4567", "(0 30) 12 34 56", "0171 2345678", "555.123 4567"]
+    texts = [*known, *(f"phone: {n} now" for n in grouped), "phone: 5551234567 12 cats", "phone: 555 1234) 12 cats", "phone: 555 1234, 12 cats", "12 34 cats"]
+    masked = [r.text for r in mask_personal_data(documents(spark, texts)).sort("doc_id").collect()]
+    assert set(masked[:-4]) == {"phone: [phone] now"}
+    assert masked[-4:] == ["phone: [phone] 12 cats", "phone: [phone]) 12 cats", "phone: [phone], 12 cats", "12 34 cats"]
+
+
 def labelled(spark):
     """Plain documents, and others with one of two telling marks; even ids have labels."""
     rng = random.Random(6)
