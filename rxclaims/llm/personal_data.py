@@ -17,7 +17,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxclaims.llm.texts import ROWS_AT_ONCE, texts_of
@@ -189,21 +189,25 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
     item = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("word", pa.string()), ("instance", pa.string())])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in texts_of(batches):
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
             rows = []
-            for text in texts:
+            for text in batch["text"].to_pylist():
+                text = text or ""
                 spans = base_spans(text)
                 counts = [sum(s[0] == k for s in spans) for k in range(4)]
-                rows.append((hash_of(text), *counts, as_text(spans), [dict(zip(("kind", "start", "end", "word", "instance"), c)) for c in candidates(text, spans)]))
-            kinds = [pa.int64()] * 5 + [pa.string(), pa.list_(item)]
-            columns = [ids, *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))]
+                rows.append((*counts, as_text(spans), [dict(zip(("kind", "start", "end", "word", "instance"), c)) for c in candidates(text, spans)]))
+            kinds = [pa.int64()] * 4 + [pa.string(), pa.list_(item)]
+            columns = [batch["doc_id"], batch["content"], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", *(f"n_{k}" for k in KINDS), "base", "found"])
 
-    return docs.select("doc_id", "text").mapInArrow(scanned, SCANNED)
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text").mapInArrow(scanned, SCANNED)
 
 
-def hash_of(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+def with_learned(table: DataFrame, content: Column, learned: DataFrame) -> DataFrame:
+    """``table`` with the ``learned_spans`` of each row's document; a null id is an id like others."""
+    learned = learned.select(F.col("doc_id").alias("learned_id"), F.col("content").alias("learned_content"), F.col("extra").alias("learned_spans"))
+    same = table["doc_id"].eqNullSafe(learned["learned_id"]) & (content == learned["learned_content"])
+    return table.join(learned, same, "left").select(*(table[c] for c in table.columns), "learned_spans")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -216,9 +220,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     scanned = scan_personal_data(docs).checkpoint()
     own = F.transform(F.filter("found", lambda s: s["kind"] >= 0), lambda s: F.struct(*(s[k].alias(k) for k in ("kind", "start", "end"))))
-    every = F.array_sort(F.concat(own, F.coalesce("extra", F.filter(own, lambda s: F.lit(False)))))
+    every = F.array_sort(F.concat(own, F.coalesce("learned_spans", F.filter(own, lambda s: F.lit(False)))))
     names = F.array(*map(F.lit, KINDS))
-    return scanned.join(learned_spans(scanned, docs), ["doc_id", "content"], "left").select(
+    return with_learned(scanned, scanned["content"], learned_spans(scanned, docs)).select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.sha2("base", 256).alias("base_sha256"),
         F.array_join(F.transform(every, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",").alias("spans"),
     )
@@ -230,7 +234,6 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     stay; a null text stays null."""
     checkpoint_root(docs.sparkSession)
     learned = learned_spans(scan_personal_data(docs).select("doc_id", "content", "found").where(F.size("found") > 0).checkpoint(), docs)
-    learned = learned.groupBy("doc_id").agg(F.collect_list(F.struct("content", "extra")).alias("learned"))
     columns, schema = docs.columns, docs.schema
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,10 +241,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
                 texts = []
-                for text, learned in zip(batch["text"].to_pylist(), batch["learned"].to_pylist()):
+                for text, learned in zip(batch["text"].to_pylist(), batch["learned_spans"].to_pylist()):
                     if text:
-                        extra = [s for x in learned or [] if x["content"] == hash_of(text) for s in x["extra"]]
-                        spans = base_spans(text) + [(s["kind"], s["start"], s["end"]) for s in extra]
+                        spans = base_spans(text) + [(s["kind"], s["start"], s["end"]) for s in learned or []]
                         done, parts = 0, []
                         for start, kind, end in sorted((a, k, b) for k, a, b in spans):
                             if start >= done:
@@ -255,4 +257,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                     new["n_chars"] = pa.array(lengths, batch["n_chars"].type)
                 yield pa.RecordBatch.from_arrays([new.get(c, batch[c]) for c in columns], columns)
 
-    return docs.join(learned, "doc_id", "left").select(*columns, "learned").mapInArrow(masked, schema)
+    return with_learned(docs, F.xxhash64(docs["text"]), learned).mapInArrow(masked, schema)

@@ -7,6 +7,7 @@ import random
 import re
 
 from helpers import TEXTS, documents
+from pyspark.sql import functions as F
 
 from rxclaims.llm.license_scan import PHRASES, LicenseAutomaton, scan_licenses
 from rxclaims.llm.personal_data import base_spans, find_personal_data, mask_personal_data
@@ -87,6 +88,13 @@ def test_numbers_written_in_groups(spark):
     assert masked[-4:] == ["phone: [phone] 12 cats", "phone: [phone]) 12 cats", "phone: [phone], 12 cats", "12 34 cats"]
 
 
+def test_documents_without_an_id_are_masked_too(spark):
+    docs = documents(spark, [*(f"mailto: user{i}@mail.example.com" for i in range(20)), "mailto: someone@localhost", "see mailto: me@localhost"])
+    docs = docs.withColumn("doc_id", F.expr("if(doc_id < 20, doc_id, null)"))
+    assert {r.text for r in mask_personal_data(docs).where("doc_id is null").collect()} == {"mailto: [email]", "see mailto: [email]"}
+    assert {r.spans for r in find_personal_data(docs).where("doc_id is null").collect()} == {"email:8:25", "email:12:24"}
+
+
 def labelled(spark):
     """Plain documents, and others with one of two telling marks; even ids have labels."""
     rng = random.Random(6)
