@@ -1,17 +1,19 @@
 """A quality classifier that learns from few labels by co-training.
 
 Two classifiers look at a document from different sides: one at the words and marks of its text,
-one at its metadata. Each round, both are fitted, and each one's most confident verdicts on
-unlabelled documents become training labels for the other. At the end a small model weighs the
-two calibrated views, and every document gets one score.
+one at its metadata. Each round, both are fitted, and each one's most confident verdicts on all
+other documents teach the other: per feature, Spark counts the documents judged good and bad, and
+the log-odds of these counts become evidence that the next fit weighs. At the end a small model
+weighs the two calibrated views, and every document gets one score.
 
-Fitting uses samples of bounded size; scoring covers every document.
+Only the labelled documents are sampled; the exchange and the scoring cover every document.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,11 @@ from pyspark.sql import functions as F
 from rxclaims.llm.texts import ROWS_AT_ONCE
 from rxclaims.session import checkpoint_root
 
-SAMPLE = 8_000  # labelled documents, and as many unlabelled ones, that the fit reads
+SAMPLE = 8_000  # labelled documents that the fit reads
 ROUNDS = 3
 CONFIDENT = 0.98
-LEAST_DOCUMENTS = 8  # sampled documents that a feature must occur in
+LEAST_DOCUMENTS = 8  # documents, labelled or confidently judged, that a feature must occur in
+COUNTED_AT_ONCE = 200_000  # features that a task counts before it passes them on
 CHANCE = 15.0  # squared standard errors by which a feature must tell the labels apart
 SHRINK = 0.1
 TOKENS = re.compile(r"\w+|[^\w\s]+")
@@ -56,10 +59,17 @@ class View:
         self.sizes = rows.value_lengths().to_numpy()
         self.columns = rows.flatten().to_numpy()
         self.rows = np.repeat(np.arange(len(rows)), self.sizes)
+        self.evidence: dict[str, float] = {}
+        self.sums, self.middle, self.width, self.trust = np.zeros(len(rows)), 0.0, 1.0, 0.0
+
+    def learn(self, evidence: dict[str, float], sums: np.ndarray) -> None:
+        """Takes the log-odds of features among other documents, and their sum for each row."""
+        self.evidence, self.middle, self.width = evidence, float(sums.mean()), float(sums.std()) or 1.0
+        self.sums = (sums - self.middle) / self.width
 
     def margins(self) -> np.ndarray:
         """The log-odds of every row given at first."""
-        return np.bincount(self.rows, self.weights[self.columns], len(self.sizes)) + self.bias
+        return np.bincount(self.rows, self.weights[self.columns], len(self.sizes)) + self.trust * self.sums + self.bias
 
     def _telling(self, labels: np.ndarray) -> np.ndarray:
         """Features whose share among the two kinds of labelled rows differs beyond chance."""
@@ -73,21 +83,29 @@ class View:
         """Learns from the rows whose label is 0 or 1; others are NaN. Each weight has a step
         width of its own, so that rare telling words are learned as fast as common ones."""
         known = ~np.isnan(labels)
-        self.weights[:], self.bias = 0.0, 0.0
+        self.weights[:], self.bias, self.trust = 0.0, 0.0, 0.0
         used = known[self.rows] & self._telling(labels)[self.columns]
         rows, columns = self.rows[used], self.columns[used]
-        squares, bias_square = np.full(len(self.weights), 1e-8), 1e-8
+        squares, bias_square, trust_square = np.full(len(self.weights), 1e-8), 1e-8, 1e-8
         for _ in range(steps):
-            margins = np.bincount(rows, self.weights[columns], len(labels)) + self.bias
+            margins = np.bincount(rows, self.weights[columns], len(labels)) + self.trust * self.sums + self.bias
             error = np.where(known, 1 / (1 + np.exp(-np.clip(margins, -30, 30))) - np.nan_to_num(labels), 0)
             slope = np.bincount(columns, error[rows], len(self.weights)) + SHRINK * self.weights
             squares += slope**2
             self.weights -= 0.3 * slope / np.sqrt(squares)
+            slope = error @ self.sums + SHRINK * self.trust
+            trust_square += slope**2
+            self.trust -= 0.3 * slope / np.sqrt(trust_square)
             bias_square += error.sum() ** 2
             self.bias -= 0.3 * error.sum() / np.sqrt(bias_square)
 
     def scorer(self) -> tuple[dict[str, float], float]:
-        return {f: w for f, w in zip(self.features, self.weights.tolist()) if w}, float(self.bias)
+        trust = float(self.trust) / self.width
+        weights = {f: trust * w for f, w in self.evidence.items()} if trust else {}
+        for f, w in zip(self.features, self.weights.tolist()):
+            if w:
+                weights[f] = weights.get(f, 0.0) + w
+        return weights, float(self.bias) - trust * self.middle
 
 
 def calibrated(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -101,26 +119,72 @@ def calibrated(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def co_train(views: list[View], labels: np.ndarray) -> tuple:
-    """Both fitted views (text first) and the weights that combine them. ``labels`` is 1 for documents to keep,
-    0 for others and NaN for unlabelled ones. A fifth of the labels is kept for the calibration."""
-    labelled = np.flatnonzero(~np.isnan(labels))
-    held = labelled[::5]
-    base = labels.copy()
-    base[held] = np.nan
-    lessons = [base.copy(), base.copy()]
-    unlabelled = np.flatnonzero(np.isnan(labels))
+def co_train(views: list[View], labels: np.ndarray, exchange: Callable[[list[tuple]], list[tuple]]) -> tuple:
+    """Both fitted views (text first) and the weights that combine them. ``labels`` is 1 for documents to keep
+    and 0 for others. A fifth of the labels is kept for the calibration. ``exchange`` turns the scorers of both
+    views into what each ``View.learn`` takes."""
+    held = np.arange(0, len(labels), 5)
+    lesson = labels.copy()
+    lesson[held] = np.nan
     for turn in range(ROUNDS):
-        for view, lesson in zip(views, lessons):
+        for view in views:
             view.fit(lesson)
         if turn < ROUNDS - 1:
-            for view, other in zip(views, lessons[::-1]):
-                sure = 1 / (1 + np.exp(-np.clip(view.margins()[unlabelled], -30, 30)))
-                own = np.isnan(other[unlabelled])
-                other[unlabelled[own & (sure >= CONFIDENT)]] = 1.0
-                other[unlabelled[own & (sure <= 1 - CONFIDENT)]] = 0.0
-    weights = calibrated(np.column_stack([v.margins()[held] for v in views]), labels[held]) if len(held) else np.array([1.0, 0.0, 0.0])
-    return views[0].scorer(), views[1].scorer(), weights
+            for view, learned in zip(views, exchange([v.scorer() for v in views])):
+                view.learn(*learned)
+    return views[0].scorer(), views[1].scorer(), calibrated(np.column_stack([v.margins()[held] for v in views]), labels[held])
+
+
+def confident_counts(others: DataFrame, scorers: list[tuple]) -> DataFrame:
+    """``view, feature, good, bad``: in how many documents that the other view is sure about each
+    feature of a view occurs. The empty feature stands for all of these documents."""
+    shared = others.sparkSession.sparkContext.broadcast(scorers)
+    sure = float(np.log(CONFIDENT / (1 - CONFIDENT)))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (words, word_bias), (facts, fact_bias) = shared.value
+        known = words.keys()
+        counts = [(Counter(), Counter()), (Counter(), Counter())]
+
+        def passed_on() -> pa.RecordBatch:
+            rows = [(view, f, *(c[f] for c in pair)) for view, pair in enumerate(counts) for f in pair[0].keys() | pair[1].keys()]
+            for counter in (*counts[0], *counts[1]):
+                counter.clear()
+            kinds = [pa.int32(), pa.string(), pa.int64(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["view", "feature", "good", "bad"])
+
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                for r in whole.slice(at, ROWS_AT_ONCE).to_pylist():
+                    found = text_features(r["text"] or ""), metadata_features(r["lang"], r["source"], r["n_chars"])
+                    margins = word_bias + sum([words[f] for f in known & found[0]]), fact_bias + sum([facts.get(f, 0.0) for f in found[1]])
+                    for view, margin in enumerate(margins[::-1]):
+                        if abs(margin) >= sure:
+                            counter = counts[view][margin < 0]
+                            counter.update(found[view])
+                            counter[""] += 1
+                if sum(map(len, counts[0])) >= COUNTED_AT_ONCE:
+                    yield passed_on()
+        yield passed_on()
+
+    rows = others.mapInArrow(counted, "view int, feature string, good long, bad long")
+    return rows.groupBy("view", "feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+
+
+def evidence_of(counts: DataFrame) -> list[dict[str, float]]:
+    """For each view the log-odds of the features whose share among good and bad documents differs beyond chance."""
+    counts = counts.where(f"good + bad >= {LEAST_DOCUMENTS}").checkpoint()
+    totals = {r["view"]: (r["good"] + 1, r["bad"] + 1) for r in counts.where("feature = ''").collect()}
+    out = []
+    for view in (0, 1):
+        good, bad = totals.get(view, (1, 1))
+        telling = (
+            counts.where(f"view = {view} and feature <> ''").withColumn("share", F.expr(f"(good + bad + 1) / {good + bad}"))
+            .where(f"pow(good / {good} - bad / {bad}, 2) >= {CHANCE}D * share * (1 - least(share, 0.99D)) * {1 / good + 1 / bad!r}D")
+            .select("feature", F.expr(f"ln((good + 1) / {good + 1}) - ln((bad + 1) / {bad + 1})").alias("odds")).toArrow()
+        )
+        out.append(dict(zip(telling["feature"].to_pylist(), telling["odds"].to_pylist())))
+    return out
 
 
 def metadata_columns(docs: DataFrame) -> list:
@@ -142,23 +206,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple:
-    """The co-trained model from at most about ``sample`` labelled documents and as many others.
+    """The co-trained model from at most about ``sample`` labelled documents and all others.
     ``labels`` has ``doc_id`` and a boolean ``keep``; rows with nulls are left out, and of
     contradicting labels False counts. Without labels, everything is kept."""
     labels = labels.where("doc_id is not null and keep is not null").groupBy("doc_id").agg(F.min("keep").alias("keep"))
 
-    def share(table: DataFrame) -> DataFrame:
-        part = min(1.0, sample / max(1, table.count()))
-        return table.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-
+    part = min(1.0, sample / max(1, labels.count()))
+    labels = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000)))
     own = docs.select("doc_id", "text", *metadata_columns(docs))
-    known = own.join(F.broadcast(share(labels)), "doc_id")
-    others = share(own).join(labels, "doc_id", "left_anti").withColumn("keep", F.lit(None).cast("boolean"))
+    others = own.join(labels, "doc_id", "left_anti")
     checkpoint_root(docs.sparkSession)
-    sampled = known.union(others.select(known.columns)).mapInArrow(
-        _features, "keep boolean, words array<string>, facts array<string>"
-    ).checkpoint()
-    # The features that enough sampled documents share; the sample's size bounds their number.
+    sampled = own.join(labels, "doc_id").mapInArrow(_features, "keep boolean, words array<string>, facts array<string>").checkpoint()
+    # The features that enough labelled documents share; the sample's size bounds their number.
     shared = {
         view: [r[0] for r in sampled.select(F.explode(view)).groupBy("col").count().where(F.col("count") >= LEAST_DOCUMENTS).sort("col").collect()]
         for view in ("words", "facts")
@@ -175,9 +234,25 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple:
 
     rows = sampled.mapInArrow(numbered, "keep boolean, words array<int>, facts array<int>").toArrow()
     verdicts = rows["keep"].cast(pa.int8()).cast(pa.float64()).to_numpy()
-    if not np.isfinite(verdicts).any():
+    if not len(verdicts):
         return ({}, 0.0), ({}, 0.0), np.array([0.0, 0.0, 10.0])
-    return co_train([View(shared[view], rows[view].combine_chunks()) for view in numbers], verdicts)
+
+    def exchange(scorers: list[tuple]) -> list[tuple]:
+        evidence = evidence_of(confident_counts(others, scorers))
+        shared_evidence = docs.sparkSession.sparkContext.broadcast(evidence)
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = [
+                    pa.array([sum([odds[f] for f in row if f in odds]) for row in batch[view].to_pylist()], pa.float64())
+                    for view, odds in zip(numbers, shared_evidence.value)
+                ]
+                yield pa.RecordBatch.from_arrays(sums, [*numbers])
+
+        sums = sampled.mapInArrow(summed, "words double, facts double").toArrow()
+        return [(odds, sums[view].to_numpy()) for view, odds in zip(numbers, evidence)]
+
+    return co_train([View(shared[view], rows[view].combine_chunks()) for view in numbers], verdicts, exchange)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:

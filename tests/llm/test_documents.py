@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxclaims.llm.license_scan import PHRASES, LicenseAutomaton, scan_licenses
 from rxclaims.llm.personal_data import base_spans, find_personal_data, mask_personal_data
-from rxclaims.llm.quality import score_quality
+from rxclaims.llm.quality import score_quality, train
 
 
 def test_phrases_are_found_at_every_place():
@@ -115,6 +115,24 @@ def test_quality_on_documents_without_labels(spark):
     assert unlabelled.where("not quality_keep").count() == 0 and unlabelled.columns[: len(docs.columns)] == docs.columns
 
 
+def test_words_that_only_unlabelled_documents_hold(spark):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(4_000):
+        bad = i % 2 == 1
+        marks = " badword" * (bad and i % 3 > 0) + " oddword" * (i > 400 and i % 40 == 1)
+        rows.append((i, " ".join(rng.choices(words, k=30)) + marks, "en", "mill" if bad else "press", 100))
+    same = " ".join(words[:30])
+    rows += [(5_000, same, "en", None, 100), (5_001, same + " oddword", "en", None, 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(400)], "doc_id long, keep boolean")
+    (words, _), _, _ = train(docs, labels, sample=400)
+    assert words["oddword"] < 0
+    plain, odd = (r.quality_score for r in score_quality(docs, labels, sample=400).where("doc_id >= 5000").sort("doc_id").collect())
+    assert odd < plain
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     import corpus_pipeline
 
