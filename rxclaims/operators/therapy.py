@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxclaims.functions import measures as M
@@ -22,7 +22,7 @@ def daily_fills(claims: DataFrame) -> DataFrame:
     return paid.groupBy(*DRUG, F.unix_date("dispensing_date").cast("long").alias("day")).agg(F.max("days_supply").cast("long").alias("supply"))
 
 
-def _date(day: str) -> F.Column:
+def _date(day: str) -> Column:
     return F.date_from_unix_date(F.col(day).cast("int"))
 
 
