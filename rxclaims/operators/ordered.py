@@ -18,7 +18,7 @@ from rxclaims.session import checkpoint_root
 PART, PLACE = "_part", "_place"
 
 
-def in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_order(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """``df`` sorted by ``order``, with the number of each row's partition and its place in it.
 
     The layout is checkpointed, because the next steps must see the same one each time.

@@ -7,14 +7,18 @@
   quarantine table. It appends only lines whose (file, line number) the target does not hold
   yet, so running it again over files already loaded adds nothing.
 * :func:`merge_claim_feed` brings the claims book up to date from a feed of such lines.
+* :func:`write_claim_history` keeps every version of every claim instead, with the time it held.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from rxclaims.operators.ordered import in_order, previous_row
 from rxclaims.schema import CLAIMS_COLUMNS, CLAIMS_SCHEMA
 from rxclaims.session import fresh_folder
 from rxclaims.sources.csv_files import claims_csv_lines, read_claims_csv, write_claims_csv
@@ -98,3 +102,32 @@ def merge_claim_feed(
     ).select("file_name", "line_number", F.lit(REASON_NO_CLAIM_ID).alias("reason"), "line")
     rejected_lines(classified).union(nameless).write.parquet(quarantine_path)
     return spark.read.schema(CLAIMS_SCHEMA).parquet(claims_path)
+
+
+def write_claim_history(spark: SparkSession, book: DataFrame, arrivals: DataFrame, folder: str) -> DataFrame:
+    """Take ``arrivals`` into the feed kept in ``folder``, then write and return the history of all claims.
+
+    The feed's accepted rows and its quarantine only grow, by lines that they do not hold yet, so taking in
+    the same lines again changes nothing. The history holds each row of ``book`` and of the feed with
+    ``valid_from`` and ``valid_to``: a version holds until the next one of its claim arrives, and the book's
+    rows hold from the start. It goes to a new table in ``folder`` each time.
+    """
+    buckets = [r[0] for r in _bucketed(arrivals.select("file_name")).select(FILE_BUCKET).distinct().collect()]
+    classified = classify_lines(arrivals, keep=["arrived_at"])
+    rows = typed_claims(classified, keep=["arrived_at", "line"])
+    accepted = rows.where("claim_id is not null").drop("line")
+    nameless = rows.where("claim_id is null").select("file_name", "line_number", F.lit(REASON_NO_CLAIM_ID).alias("reason"), "line")
+    _append_new(spark, accepted, f"{folder}/feed", buckets)
+    _append_new(spark, rejected_lines(classified).union(nameless), f"{folder}/quarantine", buckets)
+
+    feed = spark.read.schema(_bucketed(accepted).schema).parquet(f"{folder}/feed").drop(FILE_BUCKET)
+    latest_first = in_order(feed, ["claim_id", F.desc("arrived_at"), F.desc("file_name"), F.desc("line_number")])
+    versions = previous_row(latest_first, ["claim_id"], F.struct("arrived_at"), "next")
+    first = feed.groupBy("claim_id").agg(F.min("arrived_at").alias("valid_to"))
+    original = book.select(*CLAIMS_COLUMNS).join(first, "claim_id", "left").withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
+    history = original.select(*CLAIMS_COLUMNS, "valid_from", "valid_to").union(
+        versions.select(*CLAIMS_COLUMNS, F.col("arrived_at").alias("valid_from"), F.col("next.arrived_at").alias("valid_to"))
+    )
+    path = f"{folder}/history-{uuid.uuid4().hex}"
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rxclaims.functions import measures as M
 from rxclaims.operators import analytics as A
 from rxclaims.operators import approx as X
+from rxclaims.operators import billing_rings as rings
 from rxclaims.operators import checks as C
+from rxclaims.operators import error_shifts
 from rxclaims.operators import fills
 from rxclaims.operators import label_model as L
+from rxclaims.operators import likely_repeats, member_counts, outcomes, paid_quantiles
 from rxclaims.operators import reports as R
 from rxclaims.operators import standardize as Z
+from rxclaims.operators import therapy
 from rxclaims.operators import violations as V
 from rxclaims.plans import csv_exchange as X_csv
 from rxclaims.plans import suites as S
@@ -24,7 +28,7 @@ from rxclaims.session import fresh_folder
 from rxclaims.sources.tables import (
     read_arrivals, read_catalog, read_claims, read_csv_lines, stream_arrivals,
 )
-from rxclaims.streaming import pending
+from rxclaims.streaming import header_alarms, pending
 
 # Selections used by the example slicer and drill-through queries.
 EXAMPLE_PLAN_SELECTION = ["Medicare Part D", "Medicaid"]
@@ -381,6 +385,20 @@ def merge_claim_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return X_csv.merge_claim_feed(spark, book, feed, f"{out}/claims", f"{out}/quarantine")
 
 
+def claim_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every claim, from the book and a feed of claim files, with the time it held."""
+    book, feed = _claims(spark, base_dir), read_arrivals(spark, base_dir)
+    return X_csv.write_claim_history(spark, book, feed, fresh_folder(spark, "claim-history"))
+
+
+def missing_header_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms for arriving claim files that had no header 24 hours after their first line."""
+    out = fresh_folder(spark, "header-alarms")
+    query = header_alarms.start_header_alarms(stream_arrivals(spark, base_dir), f"{out}/alarms", f"{out}/progress")
+    query.awaitTermination()
+    return header_alarms.read_alarms(spark, f"{out}/alarms")
+
+
 def pending_claim_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of arriving claim files whose header has not arrived yet, with their age."""
     out = fresh_folder(spark, "claim-arrivals")
@@ -426,6 +444,65 @@ def prescriber_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return fills.prescriber_report(_claims(spark, base_dir))
 
 
+# --- what became of claims ---------------------------------------------------------------
+
+def reversal_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reversed claim with the one paid claim that it cancels, if any."""
+    return outcomes.reversal_matching(_claims(spark, base_dir))
+
+
+def rejection_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rejected claim with the next payment for the same member and drug."""
+    return outcomes.rejection_outcomes(_claims(spark, base_dir))
+
+
+def improper_payment_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments that the plan should get back, less what was already reversed."""
+    return outcomes.improper_payment_recovery(_claims(spark, base_dir))
+
+
+def likely_repeat_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of claims that are probably one claim sent again with a slip."""
+    return likely_repeats.likely_repeat_claims(_claims(spark, base_dir))
+
+
+# --- members, drugs and pharmacies -------------------------------------------------------
+
+def days_covered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of days on which a member had supply of a drug, early refills carried forward."""
+    return therapy.days_covered(_claims(spark, base_dir))
+
+
+def concurrent_therapy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of drugs that a member was supplied with on the same days."""
+    return therapy.concurrent_therapy(_claims(spark, base_dir))
+
+
+def member_count_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct members for every selection of plan, tier, state and month, from a table of
+    bitmaps that also answers any other selection."""
+    path = fresh_folder(spark, "member-bitmaps")
+    member_counts.write_member_bitmaps(_claims(spark, base_dir), path)
+    return member_counts.member_count_cube(spark, path)
+
+
+def paid_quantiles_by_drug(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 95th percentile paid per drug and span of months, from one summary per month."""
+    path = fresh_folder(spark, "paid-summaries")
+    paid_quantiles.write_monthly_summaries(_claims(spark, base_dir), path)
+    return paid_quantiles.paid_quantiles_by_drug(spark, path)
+
+
+def billing_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prescribers and pharmacies in tight groups that share members."""
+    return rings.billing_rings(_claims(spark, base_dir))
+
+
+def pharmacy_error_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which a pharmacy's error rate moved to a new level."""
+    return error_shifts.pharmacy_error_shifts(_claims(spark, base_dir))
+
+
 # --- end-to-end runs ---------------------------------------------------------------------
 
 def claims_validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
