@@ -19,6 +19,7 @@ from rxclaims.llm.piece_codec import encode_pieces
 from rxclaims.llm.quality import score_quality
 from rxclaims.llm.sequence_packing import pack_sequences
 from rxclaims.llm.simhash import simhash_components
+from rxclaims.llm.spellings import count_words, group_spellings
 from rxclaims.llm.texts import read_table
 from rxclaims.llm.token_counts import count_tokens
 from rxclaims.llm.topk_search import top_inner_products
@@ -87,3 +88,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The co-trained classifier's score of every document, and whether it is kept."""
     scored = score_quality(read_table(spark, folder, "documents"), keep_labels(spark, folder))
     return scored.select("doc_id", "quality_score", "quality_keep")
+
+
+def word_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words with the usual spelling of each, where about one word in 199 has a planted slip."""
+    return group_spellings(count_words(read_table(spark, folder, "documents"), every=199), shortest=6, least=5, ratio=5)
