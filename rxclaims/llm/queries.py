@@ -21,6 +21,7 @@ from rxclaims.llm.sequence_packing import pack_sequences
 from rxclaims.llm.simhash import simhash_components
 from rxclaims.llm.spellings import count_words, group_spellings
 from rxclaims.llm.texts import read_table
+from rxclaims.llm.token_alignment import score_alignment
 from rxclaims.llm.token_counts import count_tokens
 from rxclaims.llm.topk_search import top_inner_products
 from rxclaims.llm.window_packing import pack_windows
@@ -93,3 +94,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def word_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent words with the usual spelling of each, where about one word in 199 has a planted slip."""
     return group_spellings(count_words(read_table(spark, folder, "documents"), every=199), shortest=6, least=5, ratio=5)
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's byte-level tokens and SentencePiece pieces match, measured by the corpus."""
+    spec = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    return score_alignment(read_table(spark, folder, "documents"), spec, tokenizer_file("piece_bpe_32k.model").read_bytes())
