@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxclaims.llm.embedding_dedup import embedding_components
 from rxclaims.llm.license_scan import scan_licenses
+from rxclaims.llm.page_text import extract_text
 from rxclaims.llm.personal_data import find_personal_data
 from rxclaims.llm.piece_codec import encode_pieces
 from rxclaims.llm.quality import score_quality
@@ -100,3 +101,8 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How well each document's byte-level tokens and SentencePiece pieces match, measured by the corpus."""
     spec = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
     return score_alignment(read_table(spark, folder, "documents"), spec, tokenizer_file("piece_bpe_32k.model").read_bytes())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, notices, adverts, comments and the like."""
+    return extract_text(read_table(spark, folder, "pages"))
