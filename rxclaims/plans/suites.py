@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rxclaims.functions import measures as M
 from rxclaims.operators import analytics as A
@@ -157,14 +158,17 @@ def split_and_write_quarantine(
     spark: SparkSession, claims: DataFrame, output: str, mode: str = "errorifexists"
 ) -> RunResult:
     """Write the passing rows as the clean claims table and the failing rows, with their
-    failed check names, as the quarantine table, in one pass over the claims."""
+    failed check names, as the quarantine table. Each row is written once: the two tables are the two
+    partitions of one write."""
     flagged = with_check_flags(claims.select(*CLAIMS_COLUMNS)).select(*CLAIMS_COLUMNS, FAILED_CHECKS)
-    stage = os.path.join(output, "_stage")
-    flagged.withColumn("passed", F.size("failed_checks") == 0).write.mode(mode).partitionBy("passed").parquet(stage)
-    split = spark.read.schema(flagged.schema.add("passed", "boolean")).parquet(stage)
-    tables = {name: os.path.join(output, name) for name in ("clean", "quarantine")}
-    split.where("passed").select(*CLAIMS_COLUMNS).write.mode(mode).parquet(tables["clean"])
-    split.where("not passed").drop("passed").write.mode(mode).parquet(tables["quarantine"])
+    table = F.when(F.size("failed_checks") == 0, "clean").otherwise("quarantine")
+    flagged.withColumn("table", table).write.mode(mode).partitionBy("table").parquet(output)
+    tables = {name: os.path.join(output, f"table={name}") for name in ("clean", "quarantine")}
+    for path in tables.values():
+        try:
+            spark.read.schema(flagged.schema).parquet(path)
+        except AnalysisException:  # no row belongs to this table
+            flagged.limit(0).write.parquet(path)
     return RunResult(output, tables, spark.read.schema(CLAIMS_SCHEMA).parquet(tables["clean"]))
 
 

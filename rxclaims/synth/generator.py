@@ -8,7 +8,7 @@ task recomputes exactly the rows it had.
 :func:`generate_claims` builds ``n`` clean claims from ``spark.range``; the 30-row drug
 catalog is broadcast. :func:`inject_defects` plants labelled defects in exactly
 ``round_half_even(n * rate)`` rows: the rows with the smallest hash of (seed, claim ID). That
-cut-off is found from histograms of the hash (:func:`hash_cutoff`), never by sorting the table
+cut-off is found in one pass over the claim IDs (:func:`kth_smallest`), never by sorting the table
 or sending it through one task.
 """
 
@@ -213,7 +213,6 @@ def generate_claims(
 # --- exact-size sampling -----------------------------------------------------------------
 
 _HASH_BITS = 63
-_LEVEL_BITS = 16
 
 
 def sample_hash(seed: int, key: Column, salt: str = "sample") -> Column:
@@ -221,39 +220,23 @@ def sample_hash(seed: int, key: Column, salt: str = "sample") -> Column:
     return F.xxhash64(F.lit(seed), key, F.lit(salt)).bitwiseAND(F.lit((1 << _HASH_BITS) - 1))
 
 
-def hash_cutoff(df: DataFrame, hash_col: str, k: int) -> int:
-    """The smallest ``t`` such that at least ``k`` rows have ``hash_col <= t``.
+def kth_smallest(df: DataFrame, hash_col: str, key: str, k: int, n: int) -> tuple[int, str]:
+    """The (hash, key) of row ``k`` of ``n`` in that order.
 
-    Refines a prefix of the hash ``_LEVEL_BITS`` bits at a time: each step counts the rows per
-    bucket inside the current range (at most 2^16 buckets, a bounded result) and keeps the
-    bucket where the running count reaches ``k``. Four passes pin down all 63 bits.
+    Hashes are spread evenly, so the one wanted lies within a few standard deviations of k / n. One
+    pass counts the rows below that range and collects those inside, some multiple of the square root
+    of ``n``. Should the row lie outside after all, a wider range is searched.
     """
-    if k <= 0:
-        return -1
-    lo, bits_left, before = 0, _HASH_BITS, 0
-    while bits_left > 0:
-        step = min(_LEVEL_BITS, bits_left)
-        shift = bits_left - step
-        hi = lo + (1 << bits_left) - 1
-        scope = df.where((F.col(hash_col) >= lo) & (F.col(hash_col) <= hi))
-        hist = (
-            scope.groupBy(F.shiftright(F.col(hash_col) - F.lit(lo), shift).alias("b"))
-            .count()
-            .collect()
-        )
-        running = before
-        chosen = None
-        for row in sorted(hist, key=lambda r: r["b"]):
-            if running + row["count"] >= k:
-                chosen = row["b"]
-                break
-            running += row["count"]
-        if chosen is None:
-            return (1 << _HASH_BITS) - 1
-        before = running
-        lo += chosen << shift
-        bits_left = shift
-    return lo
+    share, width = k / n, 6 * (k / n * (1 - k / n) / n) ** 0.5 + 1 / n
+    while True:
+        low, high = (min((1 << _HASH_BITS) - 1, int(max(0.0, edge) * (1 << _HASH_BITS))) for edge in (share - width, share + width))
+        inside = F.col(hash_col) >= low
+        found = df.where(F.col(hash_col) <= high).groupBy(F.when(inside, F.col(hash_col)).alias("h"), F.when(inside, F.col(key)).alias("k")).count().collect()
+        below = sum(r["count"] for r in found if r["h"] is None)
+        near = sorted((r["h"], r["k"]) for r in found if r["h"] is not None)
+        if below < k <= below + len(near):
+            return near[k - below - 1]
+        width *= 8
 
 
 def round_half_even(x: float) -> int:
@@ -264,16 +247,12 @@ def round_half_even(x: float) -> int:
 def choose_exactly(df: DataFrame, k: int, seed: int, key: str = "claim_id") -> DataFrame:
     """Add boolean ``_chosen``: true on exactly ``k`` rows (or all, if fewer), those with the
     smallest (hash, key). Keys must be unique."""
-    hashed = df.withColumn("_h", sample_hash(seed, F.col(key)))
-    t = hash_cutoff(hashed, "_h", k)
-    below = hashed.where(F.col("_h") < t).count() if t >= 0 else 0
-    needed = k - below
-    at_cut = hashed.where(F.col("_h") == t).select(key).orderBy(key).limit(max(needed, 0))
-    chosen_at_cut = at_cut.withColumn("_at_cut", F.lit(True))
-    marked = hashed.join(F.broadcast(chosen_at_cut), key, "left")
-    return marked.withColumn(
-        "_chosen", (F.col("_h") < t) | F.coalesce(F.col("_at_cut"), F.lit(False))
-    ).drop("_h", "_at_cut")
+    n = df.count()
+    if k <= 0 or k >= n:
+        return df.withColumn("_chosen", F.lit(k > 0))
+    own = sample_hash(seed, F.col(key))
+    last, last_key = kth_smallest(df.select(key, own.alias("_h")), "_h", key, k, n)
+    return df.withColumn("_chosen", (own < last) | ((own == last) & (F.col(key) <= last_key)))
 
 
 # --- defects -----------------------------------------------------------------------------

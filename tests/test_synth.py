@@ -17,7 +17,7 @@ from rxclaims.schema import (
 from rxclaims.sources.tables import read_catalog
 from rxclaims.synth.dataset import generate_claims_dataset
 from rxclaims.synth.generator import (
-    choose_exactly, generate_claims, hash_cutoff, inject_defects, round_half_even, sample_hash,
+    choose_exactly, generate_claims, inject_defects, kth_smallest, round_half_even, sample_hash,
 )
 
 
@@ -109,11 +109,26 @@ def test_choose_exactly(spark, n, rate):
     assert choose_exactly(df, k, seed=5).where("_chosen").count() == min(k, n)
 
 
-def test_hash_cutoff_matches_sorting(spark):
-    df = spark.range(5000).select(sample_hash(11, F.col("id")).alias("h"))
-    hashes = sorted(r.h for r in df.collect())
+def test_kth_smallest_matches_sorting(spark):
+    df = spark.range(5000).select(F.col("id").alias("key"), sample_hash(11, F.col("id")).alias("h"))
+    ranked = sorted((r.h, r.key) for r in df.collect())
     for k in (1, 17, 2500, 5000):
-        assert hash_cutoff(df, "h", k) == hashes[k - 1]
+        assert kth_smallest(df, "h", "key", k, 5000) == ranked[k - 1]
+    # Hashes that are not spread at all: equal ones go by their key.
+    assert kth_smallest(df.withColumn("h", F.lit(3)), "h", "key", 700, 5000) == (3, 699)
+
+
+def test_shares_of_generated_values(spark, catalog):
+    claims = generate_claims(spark, catalog, n=100_000)
+    counts = claims.agg(*(F.avg(F.expr(f"int({test})")).alias(name) for name, test in {
+        "commercial": "plan_type = 'Commercial'", "medicare": "plan_type = 'Medicare Part D'", "medicaid": "plan_type = 'Medicaid'",
+        "paid": "claim_status = 'Paid'", "rejected": "claim_status = 'Rejected'", "reversed": "claim_status = 'Reversed'",
+        "off": "formulary_status = 'Off-Formulary'", "month": "days_supply = 30", "texas": "member_state = 'TX'",
+    }.items())).first()
+    expected = {"commercial": 0.55, "medicare": 0.3, "medicaid": 0.15, "paid": 0.82, "rejected": 0.13, "reversed": 0.05, "off": 0.18, "month": 1 / 3, "texas": 0.05}
+    assert counts.asDict() == pytest.approx(expected, abs=0.008)
+    reasons = {r[0]: r[1] for r in claims.where("claim_status = 'Rejected'").groupBy("rejection_code").count().collect()}
+    assert len(reasons) == 6 and max(reasons.values()) < 1.2 * min(reasons.values())
 
 
 def test_round_half_even():
