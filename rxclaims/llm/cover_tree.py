@@ -15,6 +15,8 @@ from rxclaims.llm.components import local_roots
 SLACK = 1e-7  # keeps rounding from deciding a bound; single vectors are compared exactly
 FEW = 16
 AT_ONCE = 256
+PAIRS_AT_ONCE = 1 << 17  # node pairs looked at together
+LINKS_HELD = 1 << 21  # links gathered before they are folded into components
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +78,9 @@ class CoverTree:
         self.top = np.arange(begin, begin + count)
         self.first, self.size, centre, self.radius, self.child, self.children = map(np.array, zip(*nodes))
         self.x = x[self.order]
-        self.centre = x[centre]
+        place = np.empty(len(x), np.int64)
+        place[self.order] = np.arange(len(x))
+        self.centre_row = place[centre]
 
 
 def _near_tops(a: CoverTree, b: CoverTree, reach: float):
@@ -86,7 +90,7 @@ def _near_tops(a: CoverTree, b: CoverTree, reach: float):
     def levels(tree: CoverTree):
         level = np.ceil(np.log2(np.maximum(tree.radius[tree.top], 2.0**-10)))
         for own in (tree.top[level == k] for k in np.unique(level)):
-            yield own, tree.radius[own].max(), tree.centre[own].astype(np.float32)
+            yield own, tree.radius[own].max(), tree.x[tree.centre_row[own]].astype(np.float32)
 
     levels_b = list(levels(b))
     for own_a, radius_a, centre_a in levels(a):
@@ -101,7 +105,9 @@ def close_pairs(a: CoverTree, b: CoverTree, weight_a: np.ndarray, weight_b: np.n
     """Links between the vectors of two trees (or of one, given twice) with at least ``cosine``.
 
     Returns for each vector, first a's and then b's in the trees' order, the weight of what it is
-    linked with and the first vector that its links connect it to.
+    linked with and the first vector that its links connect it to. Node pairs are opened depth
+    first and in bounded numbers, and links are folded into components as they come, so that the
+    memory needed does not grow with the number of close pairs.
     """
     same = a is b
     reach = np.sqrt(2 - 2 * cosine)
@@ -111,7 +117,14 @@ def close_pairs(a: CoverTree, b: CoverTree, weight_a: np.ndarray, weight_b: np.n
     weights[: len(a.x)], weights[shift:] = weight_a, weight_b
     upto = np.concatenate([[0], np.cumsum(weights)])
     gained = np.zeros(total + 1)
-    links = [(np.empty(0, int), np.empty(0, int))]
+    root = np.arange(total)
+    links: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def folded() -> np.ndarray:
+        """The components so far, with the gathered links taken in."""
+        found = local_roots(total, *map(np.concatenate, zip(*links, (np.arange(total), root))))
+        links.clear()
+        return found
 
     def join(p: np.ndarray, q: np.ndarray) -> None:
         """Links all vectors of the nodes p[k] with all of q[k]."""
@@ -134,12 +147,15 @@ def close_pairs(a: CoverTree, b: CoverTree, weight_a: np.ndarray, weight_b: np.n
 
     alone = np.zeros(total)
     for p, q in _near_tops(a, b, reach):
-        if same:
-            p, q = p[p <= q], q[p <= q]
-        while len(p):
-            dots = np.concatenate([
-                np.einsum("ij,ij->i", a.centre[p[k : k + 65536]], b.centre[q[k : k + 65536]]) for k in range(0, len(p), 65536)
-            ])
+        waiting = [(p[p <= q], q[p <= q]) if same else (p, q)]
+        while waiting:
+            p, q = waiting.pop()
+            if len(p) > PAIRS_AT_ONCE:
+                waiting.append((p[PAIRS_AT_ONCE:], q[PAIRS_AT_ONCE:]))
+                p, q = p[:PAIRS_AT_ONCE], q[:PAIRS_AT_ONCE]
+            if sum(len(link[0]) for link in links) >= LINKS_HELD:
+                root = folded()
+            dots = np.einsum("ij,ij->i", a.x[a.centre_row[p]], b.x[b.centre_row[q]])
             self_pair = (p == q) if same else np.zeros(len(p), bool)
             far = np.where(self_pair, 0, np.sqrt(np.maximum(0, 2 - 2 * dots)))
             both = a.radius[p] + b.radius[q]
@@ -159,5 +175,6 @@ def close_pairs(a: CoverTree, b: CoverTree, weight_a: np.ndarray, weight_b: np.n
             right = ~left
             owner, child = spread(b.child[q[right]], b.children[q[right]])
             p, q = np.concatenate([lp[ordered], p[right][owner]]), np.concatenate([lq[ordered], child])
-    root = local_roots(total, *map(np.concatenate, zip(*links)))
-    return np.cumsum(gained[:-1]) + alone, root
+            if len(p):
+                waiting.append((p, q))
+    return np.cumsum(gained[:-1]) + alone, folded()

@@ -1,10 +1,10 @@
 """Exact near-duplicates among embeddings, with cover trees.
 
-Equal vectors are collapsed first. The rest is dealt into blocks of bounded size, a cover tree is
-built for each, and every two trees are traversed together. In high dimensions no bound spares
-comparing two large blocks at all, so the number of block pairs grows with the square of the
-number of blocks; what the trees spare is the work within a pair, and the pairs of large groups
-of near copies, which are linked node by node and never listed.
+Equal vectors are collapsed first, by two hashes of their components. The rest is dealt into blocks of
+bounded size, a cover tree is built for each, and every two trees are traversed together. In high
+dimensions no bound spares comparing two large blocks at all, so the number of block pairs grows with
+the square of the number of blocks; what the trees spare is the work within a pair, and the pairs
+of large groups of near copies, which are linked node by node and never listed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from rxclaims.llm.components import connected_components
 from rxclaims.llm.cover_tree import CoverTree, close_pairs
 from rxclaims.session import checkpoint_root
 
-BLOCK = 8192
+BLOCK_BYTES = 1 << 24  # of vectors in a block: fewer blocks mean fewer copies of each, but more memory
 
 
 def usable(vector: Column) -> Column:
@@ -30,10 +30,10 @@ def usable(vector: Column) -> Column:
     )
 
 
-def unit_rows(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows of length one; shorter vectors are filled up with zeros."""
+def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors as rows of length one; those with fewer than ``width`` components are filled up with zeros."""
     sizes = vectors.value_lengths().to_numpy()
-    x = np.zeros((len(sizes), sizes.max()))
+    x = np.zeros((len(sizes), width))
     x[np.arange(x.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
@@ -51,13 +51,17 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     checkpoint_root(vectors.sparkSession)
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     fit = usable(F.col("embedding")) & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False))
-    distinct = vectors.where(fit).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    blocks = max(1, -(-distinct.count() // BLOCK))
+    same = [F.xxhash64("embedding").alias("h1"), F.hash("embedding").alias("h2")]
+    distinct = vectors.where(fit).groupBy(*same).agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.min_by("embedding", "vec_id").alias("embedding")
+    ).checkpoint()
+    count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    blocks = max(1, -(-count * 8 * (width or 1) // BLOCK_BYTES))
     finest = float(np.sqrt(2 - 2 * cosine)) / 8
 
     def planted(rows: pa.Table) -> pa.Table:
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        tree = CoverTree(unit_rows(rows["embedding"].combine_chunks()), finest)
+        tree = CoverTree(unit_rows(rows["embedding"].combine_chunks(), width), finest)
         data = pickle.dumps((tree, ids[tree.order], copies[tree.order]))
         return pa.table({"block": rows["block"][:1], "tree": pa.array([data], pa.binary())})
 
@@ -81,8 +85,8 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     classes = (
         distinct.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
         .join(component, F.col("id") == F.col("node"), "left")
-        .select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        .select("h1", "h2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    linked = vectors.where(fit).join(classes, "embedding").select("vec_id", "n_links", "component_id")
+    linked = vectors.where(fit).select("vec_id", *same).join(classes, ["h1", "h2"]).select("vec_id", "n_links", "component_id")
     alone = vectors.where(~fit).select("vec_id", F.lit(0).cast("long").alias("n_links"), (F.col("vec_id") + 0).alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import xxhash
 from helpers import documents
 from pyspark.sql import functions as F
 
-from rxclaims.llm import embedding_dedup, simhash, topk_search
+from rxclaims.llm import cover_tree, embedding_dedup, simhash, topk_search
 from rxclaims.llm.components import connected_components
 
 
@@ -75,7 +76,9 @@ def vectors(spark):
 
 
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "BLOCK", 100)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_BYTES", 6400)
+    monkeypatch.setattr(cover_tree, "PAIRS_AT_ONCE", 50)
+    monkeypatch.setattr(cover_tree, "LINKS_HELD", 100)
     x, df = vectors(spark)
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     linked = unit @ unit.T >= 0.95
@@ -100,3 +103,28 @@ def test_top_scores_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, got)) == expected
     assert topk_search.top_inner_products(df.where("false"), F.lit(True)).count() == 0
     assert topk_search.top_inner_products(df.where("vec_id < 4"), F.col("vec_id") == 0).count() == 3
+
+
+def test_vectors_of_different_lengths(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_BYTES", 64)
+    rows = [(1, [3.0, 4.0]), (2, [3.0, 4.0, 0.0, 0.1]), (3, [0.0, 0.0, 1.0]), (4, [0.0, 0.0, 2.0, 0.0]), (5, [1.0]), (6, [3.0, 4.0])]
+    got = embedding_dedup.embedding_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (2, 1), 2: (2, 1), 6: (2, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
+def test_dense_groups_near_the_threshold_take_bounded_memory():
+    rng, cosine = np.random.default_rng(5), 0.95
+    groups = []
+    for angle in (0.0, float(np.arccos(cosine))):
+        x = 0.002 * rng.normal(size=(1500, 16))
+        x[:, 0] += np.cos(angle)
+        x[:, 1] += np.sin(angle)
+        groups.append(x / np.linalg.norm(x, axis=1)[:, None])
+    trees = [cover_tree.CoverTree(x, 0.04) for x in groups]
+    tracemalloc.start()
+    links, root = cover_tree.close_pairs(*trees, np.ones(1500), np.ones(1500), cosine)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = (trees[0].x @ trees[1].x.T >= cosine).sum()
+    assert abs(links[:1500].sum() - expected) <= 1 and expected > 500_000 and (root == 0).mean() > 0.9
+    assert peak < 300e6
