@@ -93,7 +93,10 @@ class Pretokenizer:
         if changed or self.pieces(probe) != pieces:
             self.unlike.add(char)
         else:
-            (self.latin if self.latin_pieces(probe) == pieces else self.alike).add(char)
+            # Some letters leave the Latin range when they are lower-cased.
+            lowered = self.normalized(probe)
+            is_latin = self.latin_pieces(probe) == pieces and self.latin_pieces(lowered) == self.pieces(lowered)
+            (self.latin if is_latin else self.alike).add(char)
 
     def split(self, text: str) -> list[str] | None:
         """The pre-tokens of a text without special strings, or None: leave it to the library."""

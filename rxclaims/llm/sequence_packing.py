@@ -20,6 +20,7 @@ from rxclaims.llm.texts import texts_of
 
 TOKENS_AT_ONCE = 3_000_000
 WELL_FILLED = 0.95
+TOKENS_WAITING = 1_000_000  # of poorly filled rows that may wait for more documents
 ROWS_OF_A_TASK = 1 << 33
 
 
@@ -81,7 +82,7 @@ def pack_sequences(docs: DataFrame, tokenizer_json: str, end_id: int, width: int
     A document is its ids without special tokens, then ``end_id``; a null or empty text is
     ``end_id`` alone. Repeated rows are packed each; other columns are ignored. Each task packs the
     documents that it reads, a bounded number of tokens at a time, and poorly filled rows are
-    packed again with the next documents.
+    packed again with the next documents, up to a bounded number of tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     kinds = {
@@ -104,15 +105,18 @@ def pack_sequences(docs: DataFrame, tokenizer_json: str, end_id: int, width: int
 
         def rows(finish: bool) -> Iterator[tuple]:
             nonlocal parts, held, number
-            rest = []
-            for items in best_fit_decreasing([len(p[2]) for p in parts], width):
-                own = [parts[i] for i in items]
-                if finish or sum(len(p[2]) for p in own) >= WELL_FILLED * width:
+            chosen = [[parts[i] for i in items] for items in best_fit_decreasing([len(p[2]) for p in parts], width)]
+            filled = [(sum(len(p[2]) for p in own), own) for own in chosen]
+            waiting, rest = sum(n for n, _ in filled if n < WELL_FILLED * width), []
+            # The fullest rows first: of the others, only so many tokens wait.
+            for n, own in sorted(filled, key=lambda f: -f[0]):
+                if finish or n >= WELL_FILLED * width or waiting > TOKENS_WAITING:
                     yield row(number, own)
                     number += 1
+                    waiting -= n if n < WELL_FILLED * width else 0
                 else:
                     rest += own
-            parts, held = rest, 0
+            parts, held = rest, sum(len(p[2]) for p in rest)
 
         def batched(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
             some = []
@@ -133,7 +137,7 @@ def pack_sequences(docs: DataFrame, tokenizer_json: str, end_id: int, width: int
                 parts += [(doc_id, at, ids[at : at + width]) for at in range(0, len(ids), width)]
                 held += len(ids)
             if held >= TOKENS_AT_ONCE:
-                yield from batched(rows(finish=False))
+                yield from batched(rows(finish=False))  # leaves less than half of that
         yield from batched(rows(finish=True))
 
     return docs.select("doc_id", "text").mapInArrow(

@@ -22,6 +22,8 @@ from rxclaims.session import checkpoint_root
 BLOCK = 4_096  # vectors of a block
 QUERIES = 1_024  # queries compared at once
 STEP = 1_024  # vectors compared between two looks at the bounds
+EXACT = 2.0**52  # up to here sums of integers are exact in floating point
+NONE = np.iinfo(np.int64).min + 1
 
 
 def matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
@@ -55,7 +57,7 @@ class BestScores:
 
     def __init__(self, n: int, k: int):
         self.k = k
-        self.scores, self.ids = np.full((n, k), -np.inf), np.full((n, k), np.iinfo(np.int64).max)
+        self.scores, self.ids = np.full((n, k), NONE), np.full((n, k), np.iinfo(np.int64).max)
 
     def add(self, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Single results: query numbers with a score and an id each."""
@@ -78,6 +80,8 @@ def best_of_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.n
     xr, qr = x @ turn, q @ turn
     x_rest, q_rest = (np.sqrt(np.einsum("ij,ij->i", r[:, lead:], r[:, lead:])) for r in (xr, qr))
     q_length = np.sqrt(np.einsum("ij,ij->i", q, q))
+    whole = len(length) and len(q) and length[0] * q_length.max() >= EXACT
+    xi, qi = (x.astype(np.int64), q.astype(np.int64)) if whole else (x, q)
     best = BestScores(len(q), k)
     for at in range(0, len(x), STEP):
         part = slice(at, at + STEP)
@@ -88,12 +92,12 @@ def best_of_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.n
         bound = qr[live, :lead] @ xr[part, :lead].T
         bound += np.outer(q_rest[live], x_rest[part])
         a, b = np.nonzero(bound * (1 + 1e-9) + 1e-3 >= needed[live, None])
-        if len(a) * 8 > bound.size:  # the bound spares little: score all in one product
+        if len(a) * 8 > bound.size and not whole:  # the bound spares little: score all in one product
             scores = q[live] @ x[part].T
             a, b = np.nonzero(scores >= needed[live, None])
-            scores = scores[a, b]
+            scores = scores[a, b].astype(np.int64)
         else:
-            scores = np.einsum("ij,ij->i", q[live[a]], x[at + b])
+            scores = np.einsum("ij,ij->i", qi[live[a]], xi[at + b]).astype(np.int64)
         keep = (scores >= needed[live[a]]) & (query_ids[live[a]] != ids[at + b])
         if keep.any():
             best.add(live[a[keep]], scores[keep], ids[at + b[keep]])
@@ -103,7 +107,8 @@ def best_of_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.n
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
     """Each query's ``k`` vectors with the largest inner product: ``query_id, rank, vec_id, score``.
 
-    Components are turned into the integers ``floor(scale * x)``, so scores are exact. Queries are
+    Components are turned into the integers ``floor(scale * x)``, so scores are exact as long as they fit
+    64 bits. Queries are
     the rows for which ``is_query`` holds; a query never finds itself. Equal scores go by the
     smaller ``vec_id``. Vectors that are null, empty or hold null or non-finite components take no
     part; shorter vectors count as filled up with zeros. Fewer than ``k`` others give fewer rows.
@@ -130,9 +135,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
             ids, x = map(np.concatenate, zip(*held))
             held[:], waiting[:] = [(ids, x)], []
             best = best_of_block(ids, x, query_ids, q, turn, k)
-            row, rank = np.nonzero(np.isfinite(best.scores))
+            row, rank = np.nonzero(best.scores > NONE)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(query_ids[row]), pa.array(best.ids[row, rank]), pa.array(best.scores[row, rank].astype(np.int64))],
+                [pa.array(query_ids[row]), pa.array(best.ids[row, rank]), pa.array(best.scores[row, rank])],
                 ["query_id", "vec_id", "score"],
             )
 

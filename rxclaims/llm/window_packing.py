@@ -94,7 +94,7 @@ class WindowPacker:
             return
         ids = np.concatenate([w[1] for w in self.waiting])
         penalties = np.full(len(ids) + 1, np.inf)
-        penalties[::INSIDE_STEP] = INSIDE_PENALTY
+        penalties[:: min(INSIDE_STEP, self.width)] = INSIDE_PENALTY
         penalties[1:][self.sentence_end[ids]] = SENTENCE_PENALTY
         penalties[np.cumsum([len(w[1]) for w in self.waiting])] = 0.0
         cuts = best_cuts(penalties, self.width, finish)

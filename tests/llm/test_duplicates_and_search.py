@@ -128,3 +128,15 @@ def test_dense_groups_near_the_threshold_take_bounded_memory():
     expected = (trees[0].x @ trees[1].x.T >= cosine).sum()
     assert abs(links[:1500].sum() - expected) <= 1 and expected > 500_000 and (root == 0).mean() > 0.9
     assert peak < 300e6
+
+
+def test_large_scores_are_exact(spark):
+    rng = random.Random(15)
+    rows = [(i, [rng.uniform(30_000, 90_000) for _ in range(16)]) for i in range(300)]
+    whole = [[int(np.floor(c * 1024)) for c in v] for _, v in rows]
+    expected = []
+    for q in (0, 100, 200):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in range(300) if i != q)[:10]
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, topk_search.top_inner_products(df, F.col("vec_id") % 100 == 0).collect())) == expected and -expected[0][3] < -(2**53)

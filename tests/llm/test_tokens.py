@@ -8,11 +8,13 @@ import zlib
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import TEXTS, documents, tokenizer_file
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from rxclaims.llm import sequence_packing
 from rxclaims.llm.piece_codec import PieceCodec, encode_pieces
 from rxclaims.llm.sequence_packing import best_fit_decreasing, pack_sequences
 from rxclaims.llm.token_counts import count_tokens
@@ -108,3 +110,54 @@ def test_rows_hold_whole_documents(spark):
 def test_best_fit_takes_the_fullest_row_with_room():
     assert best_fit_decreasing([6, 5, 4, 3, 2], 10) == [[0, 2], [1, 3, 4]]
     assert best_fit_decreasing([], 10) == []
+
+
+def test_best_fit_equals_a_plain_search():
+    rng = random.Random(4)
+    for _ in range(200):
+        width = rng.choice([1, 7, 16, 33])
+        lengths = [rng.randint(1, width) for _ in range(rng.randint(0, 60))]
+        rooms = []
+        for length in sorted(lengths, reverse=True):
+            fits = [r for r in rooms if r >= length]
+            rooms.remove(min(fits)) if fits else None
+            rooms.append((min(fits) if fits else width) - length)
+        rows = best_fit_decreasing(lengths, width)
+        assert sorted(i for r in rows for i in r) == list(range(len(lengths)))
+        assert sorted(width - sum(lengths[i] for i in r) for r in rows) == sorted(rooms)
+
+
+def test_half_filled_rows_do_not_pile_up(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "TOKENS_AT_ONCE", 3_000)
+    monkeypatch.setattr(sequence_packing, "TOKENS_WAITING", 1_000)
+    packed, inner = [], sequence_packing.best_fit_decreasing
+    monkeypatch.setattr(sequence_packing, "best_fit_decreasing", lambda lengths, width: packed.append(sum(lengths)) or inner(lengths, width))
+    monkeypatch.setattr(sequence_packing, "TaskContext", type("Context", (), {"get": staticmethod(lambda: type("Task", (), {"partitionId": lambda self: 0})())}))
+    spec = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    table = pa.table({"doc_id": range(20_000), "text": ["a b c d e f g h i j"] * 20_000}).to_batches(500)
+    rows = 0
+
+    class Docs:
+        """Runs the packing of one task here."""
+
+        sparkSession = spark
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, task, _):
+            return [b for b in task(iter(table))]
+
+    for batch in sequence_packing.pack_sequences(Docs(), spec, end_id=50256, width=20):
+        rows += batch.num_rows
+    assert rows == 20_000 and max(packed) <= 3_000 + 500 * 11
+
+
+def test_letters_that_leave_latin_when_lower_cased(spark):
+    texts = ["\u023aé", "É\u023eä x", "ǅé \u023a\u023e", "no end " * 40]
+    spec = tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
+    for width in (8, 256):
+        rows = pack_windows(documents(spark, texts).coalesce(1), spec, end_id=2, width=width).collect()
+        for k, ids in enumerate(ids_of("word_bpe_49k.json", texts)):
+            own = sorted((r for r in rows if r.doc_id == k), key=lambda r: r.start)
+            assert [i for r in own for i in r.ids] == [*ids, 2] and max(r.length for r in own) <= width
