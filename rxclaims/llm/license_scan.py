@@ -28,18 +28,44 @@ PHRASES = {
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
     ("mit", "released under the mit license"),
+    ("mit", "spdx license identifier mit"),
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
     ("apache-2", "licensed under the apache license version 2 0"),
+    ("apache-2", "spdx license identifier apache 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd", "spdx license identifier bsd"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "spdx license identifier isc"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("boost", "distributed under the boost software license version 1 0"),
     ("gpl-3", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl-3", "spdx license identifier gpl 3 0"),
+    ("gpl-2", "spdx license identifier gpl 2 0"),
+    ("gpl", "licensed under the gnu general public license"),
+    ("gpl", "is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("lgpl", "licensed under the gnu lesser general public license"),
+    ("lgpl", "is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("lgpl", "spdx license identifier lgpl"),
     ("agpl", "licensed under the gnu affero general public license"),
+    ("agpl", "is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("agpl", "spdx license identifier agpl"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2", "spdx license identifier mpl 2 0"),
+    ("epl", "made available under the terms of the eclipse public license"),
+    ("cc-by", "licensed under cc by 4 0"),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by-nd", "licensed under cc by nd 4 0"),
+    ("cc-by-nd", "licensed under a creative commons attribution noderivatives 4 0 international license"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0"),
+    ("cc-by-nc-sa", "licensed under a creative commons attribution noncommercial sharealike 4 0 international license"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0"),
+    ("cc-by-nc-nd", "licensed under a creative commons attribution noncommercial noderivatives 4 0 international license"),
+    ("cc0", "to the extent possible under law has waived all copyright and related or neighboring rights to this work"),
+    ("cc0", "spdx license identifier cc0"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
@@ -117,9 +143,9 @@ class LicenseAutomaton:
             state = self.next[state][word]
         return state
 
-    def scan(self, text: str) -> tuple[int, list[tuple[int, str]], list[tuple[int, int, str, float]]]:
+    def scan(self, text: str) -> tuple[int, list[tuple[int, str]], list[tuple[int, int, str, float, int]]]:
         """Number of words; (first word, label) of each phrase; (first word, last word, label,
-        share covered) of each chained template span."""
+        share covered, words covered) of each chained template span."""
         words = WORDS.findall(text.translate(LOWER) if not text.isascii() else text.lower())
         known = self.known
         phrases: list[tuple[int, str]] = []
@@ -146,15 +172,15 @@ class LicenseAutomaton:
             runs.append((before, size, state))
         return len(words), phrases, self._chained(runs)
 
-    def _chained(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
+    def _chained(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float, int]]:
         """Runs of a template, in its order and close together, joined into spans."""
-        spans: list[tuple[int, int, str, float]] = []
+        spans: list[tuple[int, int, str, float, int]] = []
         open_spans: dict[int, list[int]] = {}  # template: first word, last word, last place, words covered
 
         def close(number: int) -> None:
             first, last, _, covered = open_spans.pop(number)
             words, label = self.templates[number]
-            spans.append((first, last, label, min(1.0, covered / len(words))))
+            spans.append((first, last, label, min(1.0, covered / len(words)), covered))
 
         for last, size, state in runs:
             for number, place in self.places[state].items():
@@ -172,6 +198,19 @@ class LicenseAutomaton:
         return spans
 
 
+def most_specific(spans: list[tuple[int, int, str, float, int]]) -> list[tuple[int, int, str, float]]:
+    """Of well covered spans that overlap, the one with the most words of its template in the text.
+
+    Notices of related licences differ in a word or two, so their templates cover much the same place; the
+    one that names the right licence fits more of it. A span stands if no better one overlaps it.
+    """
+    kept: list[tuple[int, int, str, float]] = []
+    for span in sorted(spans, key=lambda s: (-s[4], -s[3], s[:3])):
+        if all(span[1] < k[0] or k[1] < span[0] for k in kept):
+            kept.append(span[:4])
+    return sorted(kept)
+
+
 def scan_licenses(docs: DataFrame, automaton: LicenseAutomaton | None = None) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels, score, spans``.
@@ -179,7 +218,7 @@ def scan_licenses(docs: DataFrame, automaton: LicenseAutomaton | None = None) ->
     ``n_base`` counts every place where the words of a phrase stand one behind the other, and
     ``first_word`` and ``last_word`` are the smallest and largest of their starts (null if there
     is none). ``labels`` adds the labels of templates that a chained span covers by at least
-    four fifths; ``spans`` lists those spans. ``score`` is the best covered share of a template,
+    four fifths; ``spans`` lists those spans, of overlapping ones the most specific. ``score`` is the best covered share of a template,
     and 1 where a phrase stands. A null or empty text has no words and no labels. Repeated rows
     give a row each; other columns are ignored. The automaton's size is that of the templates.
     """
@@ -196,7 +235,7 @@ def scan_licenses(docs: DataFrame, automaton: LicenseAutomaton | None = None) ->
                 n_words, phrases, spans = scan(text)
                 starts = [p[0] for p in phrases]
                 base = {p[1] for p in phrases}
-                found = [s for s in spans if s[3] >= COVERED]
+                found = most_specific([s for s in spans if s[3] >= COVERED])
                 score = 1.0 if phrases else max((s[3] for s in spans), default=0.0)
                 rows.append((
                     doc_id, n_words, len(phrases), min(starts, default=None), max(starts, default=None),

@@ -38,6 +38,39 @@ def test_templates_survive_small_changes(spark):
     assert all(0 <= r.score <= 1 for r in rows.values()) and len(rows) == len(texts)
 
 
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    "apache-2": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
+    "boost": "Distributed under the Boost Software License, Version 1.0.",
+    "gpl": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "gpl-2": "SPDX-License-Identifier: GPL-2.0-only", "gpl-3": "// SPDX-License-Identifier: GPL-3.0-or-later",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+}
+
+
+def test_common_notices_get_their_own_label_only(spark):
+    texts = [t for notice in NOTICES.values() for t in (notice, f"Some words before. {notice} And some behind.", notice.replace(" the ", " the said ", 1))]
+    rows = {r.doc_id: r for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [rows[k].labels for k in range(len(texts))] == [label for label in NOTICES for _ in range(3)]
+    both = scan_licenses(documents(spark, [NOTICES["mit"] + " or " + NOTICES["epl"]])).first()
+    assert both.labels == "epl,mit" and [s.label for s in both.spans] == ["mit", "epl"]
+    assert scan_licenses(documents(spark).where("false")).count() == 0
+
+
 # Addresses and numbers are made up for the tests.
 def test_formats_of_personal_data():
     def found(text):
