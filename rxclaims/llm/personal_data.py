@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CANDIDATE = re.compile(r"(?<!\S)(?=[^\s@]*[@0-9])\S+")
 LEAST_DIGITS = 5  # of a number that may be an identifier
 WHOLE = 7  # digits of a token that can be a number on its own, rather than a group of one
-ROUNDS = 3
+SLOTS = 1 << 20  # marks for telling words, a table of fixed size
 LEAST_INSTANCES = 10  # different instances that must support a pattern
 NUMBER, ADDRESS, OTHER = -1, -2, -3  # identifier-like tokens that no format matches
 CONFIDENT = 0.9
@@ -71,6 +73,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def word_before(text: str, start: int) -> str:
+    """The last word before a place, or the part of its own word before it, in lower case."""
+    size = 64
+    while True:
+        part = text[max(0, start - size) : start]
+        words = part.split()
+        if size >= start or len(words) > 1 or (words and part[0].isspace()):
+            return words[-1].lower() if words else ""
+        size *= 8
+
+
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str, str]]:
     """(kind, start, end, word before, instance) of seeds and of other identifier-like tokens.
 
@@ -105,9 +118,9 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
     found += [(NUMBER, start, end) for start, end, digits in numbers if digits >= LEAST_DIGITS]
     out = []
     for kind, start, end in found:
-        before = text[max(0, start - 60) : start].lower().split()
+        before = word_before(text, start)
         if before or kind >= 0:
-            out.append((kind, start, end, before[-1] if before else "", hashlib.md5(text[start:end].encode()).hexdigest()))
+            out.append((kind, start, end, before, hashlib.md5(text[start:end].encode()).hexdigest()))
     return out
 
 
@@ -115,29 +128,51 @@ def as_text(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in sorted(spans))
 
 
-def plain_followers(docs: DataFrame, words: set[str]) -> DataFrame:
-    """``word, plain``: before how many different tokens that are no identifiers each word stands."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+class Marked(dict):
+    """Whether a word's slot is marked, for words seen before; bounded in size."""
+
+    def __init__(self, marks: np.ndarray):
+        self.marks = marks
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= 500_000:
+            self.clear()
+        self[word] = found = bool(self.marks[zlib.crc32(word.encode()) % SLOTS])
+        return found
+
+
+def plain_followers(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``word, plain``: before how many different tokens that are no identifiers each of ``words`` stands.
+
+    The tasks get a table of fixed size that marks the words by a hash. What else it lets through is dropped
+    by the join with ``words``.
+    """
+    slots = [r[0] for r in words.select((F.crc32(F.encode("word", "utf-8")) % SLOTS).alias("slot")).distinct().collect()]
+    marks = np.zeros(SLOTS, bool)
+    marks[slots] = True
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
+        marked = Marked(shared.value)
         for _, texts in texts_of(batches):
             found = set()
             for text in texts:
-                if words.isdisjoint(text.lower().split()):
+                tokens = text.lower().split()
+                if not any(map(marked.__getitem__, tokens)):
                     continue
                 starts = sorted(c[1] for c in candidates(text, base_spans(text)))
                 word = ""
                 for m in re.finditer(r"\S+", text):
                     token = m[0].lower()
-                    if word in words:
+                    if word and marked[word]:
                         k = bisect_left(starts, m.start())
                         if k == len(starts) or starts[k] >= m.end():
                             found.add((word, hashlib.md5(token.encode()).hexdigest()))
                     word = token
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.string()) for k in (0, 1)], ["word", "follower"])
 
-    return docs.select("doc_id", "text").mapInArrow(pairs, "word string, follower string").distinct().groupBy("word").agg(F.count("*").alias("plain"))
+    followers = docs.select("doc_id", "text").mapInArrow(pairs, "word string, follower string").distinct()
+    return followers.join(words.select("word"), "word", "left_semi").groupBy("word").agg(F.count("*").alias("plain"))
 
 
 def learned_spans(scanned: DataFrame, docs: DataFrame) -> DataFrame:
@@ -153,12 +188,12 @@ def learned_spans(scanned: DataFrame, docs: DataFrame) -> DataFrame:
     )
     # Only words with something to reveal that nothing else already rules out.
     open_words = size.where(f"numbers + addresses > 0 and fitting >= {LEAST_INSTANCES} and fitting >= {CONFIDENT} * size").checkpoint()
-    words = {r.word for r in open_words.select("word").collect()}
-    plain = plain_followers(docs if words else docs.limit(0), words)
+    plain = plain_followers(docs if open_words.limit(1).count() else docs.limit(0), open_words)
     # The share of ordinary text behind a word is the weight of unknown identifiers against it.
     size = open_words.join(plain, "word", "left").withColumn("doubt", F.expr("coalesce(plain, 0) / (coalesce(plain, 0) + size)")).checkpoint()
     known = graph.where("kind >= 0").select("instance", F.col("kind").alias("learned")).distinct().withColumn("score", F.lit(1.0))
-    for turn in range(ROUNDS):
+    before, count = -1, 0
+    while count > before:
         patterns = (
             graph.join(known, "instance").where(f"kind = learned or {ALIKE}").groupBy("word", "learned")
             .agg(F.sum("score").alias("gained"), F.count("*").alias("support"), F.count_if(F.col("kind") < 0).alias("revealed"))
@@ -167,7 +202,9 @@ def learned_spans(scanned: DataFrame, docs: DataFrame) -> DataFrame:
             .select("word", "learned", F.expr("gained / (size - unknown * (1 - doubt))").alias("score"))
             .where(F.col("score") >= CONFIDENT).checkpoint()
         )
-        if turn < ROUNDS - 1:
+        # What a pattern reveals can support others, until a round finds no new one.
+        before, count = count, patterns.count()
+        if count > before:
             gained = graph.join(patterns, "word").where(ALIKE).select("instance", "learned", "score")
             known = known.union(gained).groupBy("instance", "learned").agg(F.max("score").alias("score")).checkpoint()
     return (
@@ -177,6 +214,7 @@ def learned_spans(scanned: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 # Which learned kinds a token can be: addresses are e-mail, numbers are anything else.
+LEARNED = " learned spans"  # a name that no table's own column has
 ALIKE = f"((kind = {ADDRESS} and learned = 0) or (kind = {NUMBER} and learned > 0))"
 SCANNED = (
     "doc_id long, content long, n_email long, n_ip long, n_card long, n_phone long, base string, "
@@ -207,7 +245,7 @@ def with_learned(table: DataFrame, content: Column, learned: DataFrame) -> DataF
     """``table`` with the ``learned_spans`` of each row's document; a null id is an id like others."""
     learned = learned.select(F.col("doc_id").alias("learned_id"), F.col("content").alias("learned_content"), F.col("extra").alias("learned_spans"))
     same = table["doc_id"].eqNullSafe(learned["learned_id"]) & (content == learned["learned_content"])
-    return table.join(learned, same, "left").select(*(table[c] for c in table.columns), "learned_spans")
+    return table.join(learned, same, "left").select(*(table[c] for c in table.columns), learned["learned_spans"].alias(LEARNED))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -220,7 +258,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     scanned = scan_personal_data(docs).checkpoint()
     own = F.transform(F.filter("found", lambda s: s["kind"] >= 0), lambda s: F.struct(*(s[k].alias(k) for k in ("kind", "start", "end"))))
-    every = F.array_sort(F.concat(own, F.coalesce("learned_spans", F.filter(own, lambda s: F.lit(False)))))
+    every = F.array_sort(F.concat(own, F.coalesce(LEARNED, F.filter(own, lambda s: F.lit(False)))))
     names = F.array(*map(F.lit, KINDS))
     return with_learned(scanned, scanned["content"], learned_spans(scanned, docs)).select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.sha2("base", 256).alias("base_sha256"),
@@ -241,7 +279,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
                 texts = []
-                for text, learned in zip(batch["text"].to_pylist(), batch["learned_spans"].to_pylist()):
+                for text, learned in zip(batch["text"].to_pylist(), batch.column(len(columns)).to_pylist()):
                     if text:
                         spans = base_spans(text) + [(s["kind"], s["start"], s["end"]) for s in learned or []]
                         done, parts = 0, []

@@ -128,6 +128,26 @@ def test_documents_without_an_id_are_masked_too(spark):
     assert {r.spans for r in find_personal_data(docs).where("doc_id is null").collect()} == {"email:8:25", "email:12:24"}
 
 
+def test_long_words_and_gaps_before_identifiers(spark):
+    word = "w" * 100
+    texts = [*(f"{word}{' ' * 90}user{i}@mail.example.com" for i in range(20)), f"{word} someone@localhost", f"{word}{' ' * 300}me@localhost", f"x{word} you@localhost"]
+    docs = documents(spark, texts).withColumn("learned_spans", F.lit("own"))
+    masked = [r.text for r in mask_personal_data(docs).sort("doc_id").collect()]
+    assert masked[20:] == [f"{word} [email]", f"{word}{' ' * 300}[email]", f"x{word} you@localhost"]
+    twice = find_personal_data(docs.union(docs)).where("doc_id = 20").collect()
+    assert [r.spans for r in twice] == ["email:101:118"] * 2
+
+
+def test_patterns_that_build_on_each_other(spark):
+    # Each word stands before ten numbers that the word before it revealed, and before ten new ones.
+    number = lambda step, i: f"555-{step:03}-{i:04}"
+    texts = [f"step0: +1 555 000 {i:04} and" for i in range(100)] + [f"step0: {number(0, i)} and" for i in range(12)]
+    for step in range(1, 6):
+        texts += [f"step{step}: {number(step - 1, i)} and" for i in range(12)] + [f"step{step}: {number(step, i)} and" for i in range(12)]
+    masked = {r.text for r in mask_personal_data(documents(spark, texts)).collect()}
+    assert masked == {f"step{k}: [phone] and" for k in range(6)}
+
+
 def labelled(spark):
     """Plain documents, and others with one of two telling marks; even ids have labels."""
     rng = random.Random(6)
