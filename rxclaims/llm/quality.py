@@ -3,8 +3,9 @@
 Two classifiers look at a document from different sides: one at the words and marks of its text,
 one at its metadata. Each round, both are fitted, and each one's most confident verdicts on all
 other documents teach the other: per feature, Spark counts the documents judged good and bad, and
-the log-odds of these counts become evidence that the next fit weighs. At the end a small model
-weighs the two calibrated views, and every document gets one score.
+the log-odds of these counts become evidence that the next fit weighs. Features share a table of
+fixed size for this, by a hash, so it stays as small however many words a corpus has. At the end a
+small model weighs the two calibrated views, and every document gets one score.
 
 Only the labelled documents are sampled; the exchange and the scoring cover every document.
 """
@@ -12,8 +13,9 @@ Only the labelled documents are sampled; the exchange and the scoring cover ever
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ SAMPLE = 8_000  # labelled documents that the fit reads
 ROUNDS = 3
 CONFIDENT = 0.98
 LEAST_DOCUMENTS = 8  # documents, labelled or confidently judged, that a feature must occur in
-COUNTED_AT_ONCE = 200_000  # features that a task counts before it passes them on
+SLOTS = 1 << 18  # of the evidence table; features are dealt to them by a hash
 CHANCE = 15.0  # squared standard errors by which a feature must tell the labels apart
 SHRINK = 0.1
 TOKENS = re.compile(r"\w+|[^\w\s]+")
@@ -48,6 +50,32 @@ def metadata_features(lang: str | None, source: str | None, n_chars: int | None)
     return {f"lang {lang}", f"source {source}", f"size {(n_chars or 0).bit_length()}", f"{lang} from {source}"}
 
 
+class Slots(dict):
+    """The slot of each feature seen before; bounded in size."""
+
+    def __missing__(self, feature: str) -> int:
+        if len(self) >= 500_000:
+            self.clear()
+        self[feature] = slot = zlib.crc32(feature.encode()) % SLOTS
+        return slot
+
+    def of(self, features: Iterable[str]) -> list[int]:
+        return list(map(self.__getitem__, features))
+
+
+class Scorer(NamedTuple):
+    """A fitted view: the weights of features of labelled documents, the evidence of all others, a constant."""
+
+    weights: dict[str, float]
+    evidence: np.ndarray | None
+    bias: float
+
+    def margin(self, found: set[str], slots: Slots) -> float:
+        """The log-odds of a document with these features."""
+        known = sum([self.weights[f] for f in self.weights.keys() & found])
+        return self.bias + known + (0.0 if self.evidence is None else float(self.evidence[slots.of(found)].sum()))
+
+
 class View:
     """Logistic regression over the presence of features."""
 
@@ -59,10 +87,10 @@ class View:
         self.sizes = rows.value_lengths().to_numpy()
         self.columns = rows.flatten().to_numpy()
         self.rows = np.repeat(np.arange(len(rows)), self.sizes)
-        self.evidence: dict[str, float] = {}
+        self.evidence = np.zeros(0)
         self.sums, self.middle, self.width, self.trust = np.zeros(len(rows)), 0.0, 1.0, 0.0
 
-    def learn(self, evidence: dict[str, float], sums: np.ndarray) -> None:
+    def learn(self, evidence: np.ndarray, sums: np.ndarray) -> None:
         """Takes the log-odds of features among other documents, and their sum for each row."""
         self.evidence, self.middle, self.width = evidence, float(sums.mean()), float(sums.std()) or 1.0
         self.sums = (sums - self.middle) / self.width
@@ -99,13 +127,10 @@ class View:
             bias_square += error.sum() ** 2
             self.bias -= 0.3 * error.sum() / np.sqrt(bias_square)
 
-    def scorer(self) -> tuple[dict[str, float], float]:
+    def scorer(self) -> Scorer:
         trust = float(self.trust) / self.width
-        weights = {f: trust * w for f, w in self.evidence.items()} if trust else {}
-        for f, w in zip(self.features, self.weights.tolist()):
-            if w:
-                weights[f] = weights.get(f, 0.0) + w
-        return weights, float(self.bias) - trust * self.middle
+        weights = {f: w for f, w in zip(self.features, self.weights.tolist()) if w}
+        return Scorer(weights, trust * self.evidence if trust else None, float(self.bias) - trust * self.middle)
 
 
 def calibrated(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -135,55 +160,49 @@ def co_train(views: list[View], labels: np.ndarray, exchange: Callable[[list[tup
     return views[0].scorer(), views[1].scorer(), calibrated(np.column_stack([v.margins()[held] for v in views]), labels[held])
 
 
-def confident_counts(others: DataFrame, scorers: list[tuple]) -> DataFrame:
-    """``view, feature, good, bad``: in how many documents that the other view is sure about each
-    feature of a view occurs. The empty feature stands for all of these documents."""
+def confident_counts(others: DataFrame, scorers: list[Scorer]) -> DataFrame:
+    """``view, slot, good, bad``: in how many documents that the other view is sure about the features of
+    each slot occur. Slot -1 stands for all of these documents."""
     shared = others.sparkSession.sparkContext.broadcast(scorers)
     sure = float(np.log(CONFIDENT / (1 - CONFIDENT)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (words, word_bias), (facts, fact_bias) = shared.value
-        known = words.keys()
-        counts = [(Counter(), Counter()), (Counter(), Counter())]
-
-        def passed_on() -> pa.RecordBatch:
-            rows = [(view, f, *(c[f] for c in pair)) for view, pair in enumerate(counts) for f in pair[0].keys() | pair[1].keys()]
-            for counter in (*counts[0], *counts[1]):
-                counter.clear()
-            kinds = [pa.int32(), pa.string(), pa.int64(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["view", "feature", "good", "bad"])
-
+        words, facts = shared.value
+        slots, counts = Slots(), np.zeros((2, 2, SLOTS + 1), np.int64)
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                occurred: list[list[int]] = [[], [], [], []]
                 for r in whole.slice(at, ROWS_AT_ONCE).to_pylist():
                     found = text_features(r["text"] or ""), metadata_features(r["lang"], r["source"], r["n_chars"])
-                    margins = word_bias + sum([words[f] for f in known & found[0]]), fact_bias + sum([facts.get(f, 0.0) for f in found[1]])
-                    for view, margin in enumerate(margins[::-1]):
+                    for view, margin in enumerate((facts.margin(found[1], slots), words.margin(found[0], slots))):
                         if abs(margin) >= sure:
-                            counter = counts[view][margin < 0]
-                            counter.update(found[view])
-                            counter[""] += 1
-                if sum(map(len, counts[0])) >= COUNTED_AT_ONCE:
-                    yield passed_on()
-        yield passed_on()
+                            occurred[2 * view + (margin < 0)] += {*slots.of(found[view]), SLOTS}
+                for k, own in enumerate(occurred):
+                    np.add.at(counts[k // 2, k % 2], own, 1)
+        for view in (0, 1):
+            used = np.flatnonzero(counts[view].any(axis=0))
+            columns = [np.full(len(used), view, np.int32), np.where(used == SLOTS, -1, used), *counts[view][:, used]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["view", "slot", "good", "bad"])
 
-    rows = others.mapInArrow(counted, "view int, feature string, good long, bad long")
-    return rows.groupBy("view", "feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    rows = others.mapInArrow(counted, "view int, slot long, good long, bad long")
+    return rows.groupBy("view", "slot").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
 
 
-def evidence_of(counts: DataFrame) -> list[dict[str, float]]:
-    """For each view the log-odds of the features whose share among good and bad documents differs beyond chance."""
+def evidence_of(counts: DataFrame) -> list[np.ndarray]:
+    """For each view the log-odds of the slots whose share among good and bad documents differs beyond chance, 0 for others."""
     counts = counts.where(f"good + bad >= {LEAST_DOCUMENTS}").checkpoint()
-    totals = {r["view"]: (r["good"] + 1, r["bad"] + 1) for r in counts.where("feature = ''").collect()}
+    totals = {r["view"]: (r["good"] + 1, r["bad"] + 1) for r in counts.where("slot = -1").collect()}
     out = []
     for view in (0, 1):
         good, bad = totals.get(view, (1, 1))
         telling = (
-            counts.where(f"view = {view} and feature <> ''").withColumn("share", F.expr(f"(good + bad + 1) / {good + bad}"))
+            counts.where(f"view = {view} and slot >= 0").withColumn("share", F.expr(f"(good + bad + 1) / {good + bad}"))
             .where(f"pow(good / {good} - bad / {bad}, 2) >= {CHANCE}D * share * (1 - least(share, 0.99D)) * {1 / good + 1 / bad!r}D")
-            .select("feature", F.expr(f"ln((good + 1) / {good + 1}) - ln((bad + 1) / {bad + 1})").alias("odds")).toArrow()
+            .select("slot", F.expr(f"ln((good + 1) / {good + 1}) - ln((bad + 1) / {bad + 1})").alias("odds")).toArrow()
         )
-        out.append(dict(zip(telling["feature"].to_pylist(), telling["odds"].to_pylist())))
+        evidence = np.zeros(SLOTS)
+        evidence[telling["slot"].to_numpy()] = telling["odds"].to_numpy()
+        out.append(evidence)
     return out
 
 
@@ -235,16 +254,17 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple:
     rows = sampled.mapInArrow(numbered, "keep boolean, words array<int>, facts array<int>").toArrow()
     verdicts = rows["keep"].cast(pa.int8()).cast(pa.float64()).to_numpy()
     if not len(verdicts):
-        return ({}, 0.0), ({}, 0.0), np.array([0.0, 0.0, 10.0])
+        return Scorer({}, None, 0.0), Scorer({}, None, 0.0), np.array([0.0, 0.0, 10.0])
 
-    def exchange(scorers: list[tuple]) -> list[tuple]:
+    def exchange(scorers: list[Scorer]) -> list[tuple]:
         evidence = evidence_of(confident_counts(others, scorers))
         shared_evidence = docs.sparkSession.sparkContext.broadcast(evidence)
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slots = Slots()
             for batch in batches:
                 sums = [
-                    pa.array([sum([odds[f] for f in row if f in odds]) for row in batch[view].to_pylist()], pa.float64())
+                    pa.array([odds[slots.of(row)].sum() for row in batch[view].to_pylist()], pa.float64())
                     for view, odds in zip(numbers, shared_evidence.value)
                 ]
                 yield pa.RecordBatch.from_arrays(sums, [*numbers])
@@ -264,21 +284,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, sa
     docs = docs.drop("quality_score", "quality_keep")
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels, sample))
     columns = docs.columns
-    inner = docs.withColumn("quality_inputs", F.struct(*metadata_columns(docs)))
+    # The last column, whatever the table's own names are.
+    inner = docs.select(*(docs[c] for c in columns), F.struct(*metadata_columns(docs)).alias(" quality inputs"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (words, word_bias), (facts, fact_bias), weights = shared.value
-        known = words.keys()
+        words, facts, weights = shared.value
+        slots = Slots()
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
                 margins = np.array([
-                    (
-                        word_bias + sum([words[f] for f in known & text_features(text or "")]),
-                        fact_bias + sum([facts.get(f, 0.0) for f in metadata_features(**facts_of)]),
-                        1.0,
-                    )
-                    for text, facts_of in zip(batch["text"].to_pylist(), batch["quality_inputs"].to_pylist())
+                    (words.margin(text_features(text or ""), slots), facts.margin(metadata_features(**facts_of), slots), 1.0)
+                    for text, facts_of in zip(batch["text"].to_pylist(), batch.column(len(columns)).to_pylist())
                 ]).reshape(-1, 3)
                 score = 1 / (1 + np.exp(-np.clip(margins @ weights, -30, 30)))
                 yield pa.RecordBatch.from_arrays(

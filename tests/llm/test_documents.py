@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxclaims.llm.license_scan import PHRASES, LicenseAutomaton, scan_licenses
 from rxclaims.llm.personal_data import base_spans, find_personal_data, mask_personal_data
-from rxclaims.llm.quality import score_quality, train
+from rxclaims.llm.quality import Slots, score_quality, train
 
 
 def test_phrases_are_found_at_every_place():
@@ -160,7 +160,7 @@ def labelled(spark):
 
 def test_quality_on_documents_without_labels(spark):
     texts, good, labels = labelled(spark)
-    docs = documents(spark, [*texts, *TEXTS])
+    docs = documents(spark, [*texts, *TEXTS]).withColumn("quality_inputs", F.lit("own"))
     rows = {r.doc_id: r for r in score_quality(docs, labels).collect()}
     right = [rows[i].quality_keep == good[i] for i in range(1, 600, 2)]
     assert sum(right) >= 0.97 * len(right) and len(rows) == len(texts) + len(TEXTS)
@@ -180,8 +180,8 @@ def test_words_that_only_unlabelled_documents_hold(spark):
     rows += [(5_000, same, "en", None, 100), (5_001, same + " oddword", "en", None, 100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(400)], "doc_id long, keep boolean")
-    (words, _), _, _ = train(docs, labels, sample=400)
-    assert words["oddword"] < 0
+    words, _, _ = train(docs, labels, sample=400)
+    assert words.margin({"oddword"}, Slots()) < words.margin(set(), Slots())
     plain, odd = (r.quality_score for r in score_quality(docs, labels, sample=400).where("doc_id >= 5000").sort("doc_id").collect())
     assert odd < plain
 
