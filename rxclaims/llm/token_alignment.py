@@ -23,11 +23,12 @@ from sentencepiece import SentencePieceProcessor
 
 from rxclaims.llm.pretokens import TokenIds, per_process
 from rxclaims.llm.texts import ROWS_AT_ONCE
-from rxclaims.llm.token_fragments import Fragment, Groups, Tokens, Vocabularies
+from rxclaims.llm.token_fragments import NO_GROUPS, Fragment, Groups, Tokens, Vocabularies
 from rxclaims.session import fresh_folder
 
 LONG = 1 << 17  # characters from which on a document is cut, and of each of its ranges
 FAN = 8  # neighbouring fragments that one task combines
+CODED_AT_ONCE = 50  # texts whose piece ids are held together; few enough for a processor's cache
 BROADCAST_PAIRS = 500_000  # most pairs whose counts are sent to every task
 
 # Places where no token reaches across: before white space that follows on a word. Only a plain space
@@ -58,15 +59,31 @@ class Aligner(Vocabularies):
         names = [self.pieces.id_to_piece(i) for i in range(self.second)]
         self.second_sizes = np.array([1 if self.pieces.is_byte(i) else len(p.replace("▁", " ").encode()) for i, p in enumerate(names)])
 
-    def coded(self, first: str, first_at: int, second: str, second_at: int) -> Fragment:
-        """The fragment of two ranges of a text, both with a space in front, and the bytes where they begin."""
+    def tokens(self, first: str, first_at: int, second: str, pieces: list[int], second_at: int) -> tuple[Tokens, Tokens, bool]:
+        """The tokens of two ranges of a text, both with a space in front, that begin at the given bytes, and
+        whether they give back the text. ``pieces`` are the ids of the second range."""
         a = np.frombuffer(self.byte_level.encode(first), "<u4").astype(np.int64)
-        b = np.array(self.pieces.encode(second[1:]) if second else [], np.int64)
-        ends = [first_at + np.cumsum(self.first_sizes[a]), second_at + np.cumsum(self.second_sizes[b])]
-        fragment = self.fragment(Tokens(a, ends[0]), Tokens(b, ends[1]))
-        fragment.intact = all(int(e[-1]) - at == len(t.encode()) if len(e) else not t for e, at, t in zip(ends, (first_at, second_at), (first, second)))
+        b = np.array(pieces, np.int64)
+        ends = first_at + np.cumsum(self.first_sizes[a]), second_at + np.cumsum(self.second_sizes[b])
+        intact = all(int(e[-1]) - at == len(t.encode()) if len(e) else not t for e, at, t in zip(ends, (first_at, second_at), (first, second)))
+        return Tokens(a, ends[0]), Tokens(b, ends[1]), intact
+
+    def coded(self, first: str, first_at: int, second: str, second_at: int) -> Fragment:
+        """The fragment of two ranges of a text."""
+        a, b, intact = self.tokens(first, first_at, second, self.pieces.encode(second[1:]) if second else [], second_at)
+        fragment = self.fragment(a, b)
+        fragment.intact = intact
         return fragment
 
+    def aligned(self, texts: list[str | None]) -> Iterator[Groups]:
+        """The groups of whole texts."""
+        for at in range(0, len(texts), CODED_AT_ONCE):
+            some = [t or "" for t in texts[at : at + CODED_AT_ONCE]]
+            for text, pieces in zip(some, self.pieces.encode(some, num_threads=1)):
+                text = f" {text}" if text else ""
+                a, b, intact = self.tokens(text, 0, text, pieces, 0)
+                yield self.close(a, b, 0) if intact else NO_GROUPS
+
 
 def _rows(rows: list[tuple[int, int | None, Groups]], keep_groups: bool) -> pa.RecordBatch:
     columns = [
@@ -111,11 +128,8 @@ def align_tokens(docs: DataFrame, spec: str, model: bytes, keep_groups: bool = T
         aligner = per_process(Aligner, shared.value)
         for whole in batches:
             for batch in (whole.slice(at, ROWS_AT_ONCE) for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
-                rows = []
-                for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "text"))):
-                    text = f" {text}" if text else ""
-                    rows.append((row, doc_id, aligner.whole(aligner.coded(text, 0, text, 0))))
-                yield _rows(rows, keep_groups)
+                rows = zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), aligner.aligned(batch["text"].to_pylist()))
+                yield _rows(list(rows), keep_groups)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
