@@ -84,6 +84,24 @@ def test_formats_of_personal_data():
     assert found("9" * 50_000 + "a" * 50_000) == []
 
 
+def test_formats_equal_their_plain_patterns():
+    def digits(text):
+        return re.sub("[^0-9]", "", text)
+
+    def luhn(number):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+    plain = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True), (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))), (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    ]
+    rng = random.Random(16)
+    parts = ["@", ".", "-", " ", "+", "a", "é", "(", ")", "0", "1", "25", "256", "4111 1111 1111 1111", "4111-1111", "1.2.3.4", "a@b.c", "+1 555 010"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        assert sorted(base_spans(text)) == [(k, *m.span()) for k, (p, holds) in enumerate(plain) for m in re.finditer(p, text) if holds(m[0])], text
+
+
 def test_words_before_seeds_reveal_other_identifiers(spark):
     seeds = [f"write to mailto: user{i}@mail.example.com today" for i in range(30)]
     texts = [*seeds, "write to mailto: someone@localhost today", "code 1234567 here", None, "", *TEXTS]
