@@ -278,21 +278,23 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, output: s
 
     Line 1 of each arriving file goes to ``registry``. Lines of files whose line 1 has arrived
     (now or earlier) are typed into ``claims`` or sent to ``quarantine`` with a reason; lines
-    of files whose line 1 has not arrived wait in ``pending`` for a later batch.
+    of files whose line 1 has not arrived are written to ``pending`` once, and read again in
+    the batch that brings it.
     """
     batch_dir = f"batch={batch_id}"
-    registry_path = os.path.join(output, "registry")
+    registry_path, pending_path = (os.path.join(output, name) for name in ("registry", "pending"))
     arrived = lines.where(F.col("line_number") == 1).select("file_name", "line")
     earlier = _read_or_none(spark, registry_path)
-    headers = arrived
+    headers = new = arrived
     if earlier is not None:
-        headers = arrived.unionByName(
-            earlier.where(F.col("batch") < batch_id).select("file_name", "line")
-        )
-    pending = _read_or_none(spark, os.path.join(output, "pending", f"batch={batch_id - 1}"))
-    candidates = lines if pending is None else lines.unionByName(pending.select(*lines.columns))
-    ready = candidates.join(headers, "file_name", "left_semi")
-    waiting = candidates.join(headers, "file_name", "left_anti")
+        earlier = earlier.where(F.col("batch") < batch_id).select("file_name", "line")
+        headers, new = arrived.unionByName(earlier), arrived.join(earlier, "file_name", "left_anti")
+    ready = lines.join(headers, "file_name", "left_semi")
+    waiting = lines.join(headers, "file_name", "left_anti")
+    pending = _read_or_none(spark, pending_path)
+    if pending is not None:
+        released = pending.where(F.col("batch") < batch_id).join(new, "file_name", "left_semi")
+        ready = ready.unionByName(released.select(*lines.columns))
     classified = classify_lines(ready, headers)
     arrived.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
         os.path.join(registry_path, batch_dir)
@@ -303,7 +305,7 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, output: s
     rejected_lines(classified).write.mode("overwrite").parquet(
         os.path.join(output, "quarantine", batch_dir)
     )
-    waiting.write.mode("overwrite").parquet(os.path.join(output, "pending", batch_dir))
+    waiting.write.mode("overwrite").parquet(os.path.join(pending_path, batch_dir))
 
 
 def start_csv_ingest(
