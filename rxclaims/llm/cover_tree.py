@@ -8,6 +8,8 @@ are linked as wholes. Only what lies between is opened. Both bounds are exact.
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 
 from rxclaims.llm.components import local_roots
@@ -15,7 +17,8 @@ from rxclaims.llm.components import local_roots
 SLACK = 1e-7  # keeps rounding from deciding a bound; single vectors are compared exactly
 FEW = 16
 AT_ONCE = 256
-PAIRS_AT_ONCE = 1 << 17  # node pairs looked at together
+SIDE = 2048  # nodes of each tree compared at once
+PAIRS_AT_ONCE = 1 << 14  # node pairs looked at together
 LINKS_HELD = 1 << 21  # links gathered before they are folded into components
 
 
@@ -92,13 +95,22 @@ def _near_tops(a: CoverTree, b: CoverTree, reach: float):
         for own in (tree.top[level == k] for k in np.unique(level)):
             yield own, tree.radius[own].max(), tree.x[tree.centre_row[own]].astype(np.float32)
 
-    levels_b = list(levels(b))
-    for own_a, radius_a, centre_a in levels(a):
-        for own_b, radius_b, centre_b in levels_b:
+    levels_a = list(levels(a))
+    levels_b = levels_a if a is b else list(levels(b))
+    for i, (own_a, radius_a, centre_a) in enumerate(levels_a):
+        for j, (own_b, radius_b, centre_b) in enumerate(levels_b):
+            if a is b and j < i:
+                continue
             least = np.float32(1 - min(2.0, radius_a + radius_b + reach) ** 2 / 2 - 1e-5)
-            for at in range(0, len(own_a), 1024):
-                p, q = np.nonzero(centre_a[at : at + 1024] @ centre_b.T >= least)
-                yield own_a[at + p], own_b[q]
+            for at, bt in product(range(0, len(own_a), SIDE), range(0, len(own_b), SIDE)):
+                # Within one tree each pair is looked at from one side only.
+                if a is b and i == j and bt < at:
+                    continue
+                p, q = np.nonzero(centre_a[at : at + SIDE] @ centre_b[bt : bt + SIDE].T >= least)
+                if a is b and i == j and at == bt:
+                    p, q = p[p <= q], q[p <= q]
+                p, q = own_a[at + p], own_b[bt + q]
+                yield (np.minimum(p, q), np.maximum(p, q)) if a is b else (p, q)
 
 
 def close_pairs(a: CoverTree, b: CoverTree, weight_a: np.ndarray, weight_b: np.ndarray, cosine: float):
@@ -147,7 +159,7 @@ def close_pairs(a: CoverTree, b: CoverTree, weight_a: np.ndarray, weight_b: np.n
 
     alone = np.zeros(total)
     for p, q in _near_tops(a, b, reach):
-        waiting = [(p[p <= q], q[p <= q]) if same else (p, q)]
+        waiting = [(p, q)]
         while waiting:
             p, q = waiting.pop()
             if len(p) > PAIRS_AT_ONCE:

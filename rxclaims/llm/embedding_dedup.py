@@ -20,7 +20,7 @@ from rxclaims.llm.components import connected_components
 from rxclaims.llm.cover_tree import CoverTree, close_pairs
 from rxclaims.session import checkpoint_root
 
-BLOCK_BYTES = 1 << 24  # of vectors in a block: fewer blocks mean fewer copies of each, but more memory
+BLOCK_BYTES = 1 << 22  # of vectors in a block: larger ones are copied less, but their trees tell less apart
 
 
 def usable(vector: Column) -> Column:
