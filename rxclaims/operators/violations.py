@@ -130,16 +130,24 @@ def planted_defect_recall(df: DataFrame) -> DataFrame:
 
 
 def label_check_confusion(df: DataFrame) -> DataFrame:
-    """Rows per (check, label), with 'none' for rows that fail no check."""
-    flagged = with_check_flags(df.select(*CLAIMS_COLUMNS))
-    names = F.when(F.size(FAILED_CHECKS) == 0, F.array(F.lit("none"))).otherwise(
-        F.col(FAILED_CHECKS)
+    """Rows per (check, label), with 'none' for rows that fail no check.
+
+    Every row is counted by its own fields first. A repeat then counts for ``duplicate_claim``, and
+    against 'none' if it had failed nothing else, so only rows of repeated groups are moved.
+    """
+    label = "data_quality_flag"
+    claims = df.select(*CLAIMS_COLUMNS)
+    failed, passes = F.col(FAILED_CHECKS), F.size(FAILED_CHECKS) == 0
+    counted = with_check_flags(claims, duplicates=False).select(
+        F.explode(F.when(passes, F.array(F.lit("none"))).otherwise(failed)).alias("check_name"), label, F.lit(1).alias("change")
     )
-    return (
-        flagged.select(F.explode(names).alias("check_name"), "data_quality_flag")
-        .groupBy("check_name", "data_quality_flag")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+    again = F.struct(F.lit("duplicate_claim").alias("check_name"), F.lit(1).alias("change"))
+    not_clean = F.struct(F.lit("none").alias("check_name"), F.lit(-1).alias("change"))
+    repeats = with_check_flags(repeat_rows(claims, DUPLICATE_KEY, CANONICAL_ORDER), duplicates=False).select(
+        F.explode(F.when(passes, F.array(again, not_clean)).otherwise(F.array(again))).alias("moved"), label
     )
+    changes = counted.unionByName(repeats.select("moved.check_name", label, "moved.change"))
+    return changes.groupBy("check_name", label).agg(F.sum("change").alias("row_count")).where("row_count > 0")
 
 
 def split_failed_claims(df: DataFrame) -> tuple[DataFrame, DataFrame]:
