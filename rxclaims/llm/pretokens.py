@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import unicodedata
 
 import regex
@@ -24,7 +25,8 @@ LATIN_SPACE = r" \t-\r\x85\xa0"
 # Byte-level vocabularies write visible Latin-1 bytes as themselves, and the other bytes in
 # order as the characters from U+0100.
 VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+HIDDEN = [b for b in range(256) if b not in VISIBLE]
+BYTE_CHARACTERS = "".join(chr(b if b in VISIBLE else 0x100 + HIDDEN.index(b)) for b in range(256))
 
 CACHE_ENTRIES = 400_000
 CACHED_LENGTH = 64
@@ -138,7 +140,7 @@ class TokenIds(Pretokenizer):
 
 
 def packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _LOADED: dict[tuple, object] = {}
