@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxclaims.operators.components import connected_components
+from rxclaims.operators.numbering import rows_in_repeated_groups
+from rxclaims.session import checkpoint_root
 
 SAME = ["pharmacy_id", "drug_name", "paid_amount"]
 FILL = ["member_id", "ndc_code", "dispensing_date"]
 
 
+def _in_company(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The different rows that share ``keys`` with another row, and perhaps a few more, as a hash stands for
+    the keys. They are saved, because several steps read them: so all claims are only moved here."""
+    checkpoint_root(rows.sparkSession)
+    shared = rows_in_repeated_groups(rows.withColumn("keys", F.xxhash64(*keys)), ["keys"])
+    return shared.drop("keys").distinct().checkpoint()
+
+
 def _linked(rows: DataFrame, keys: list[str], side: str) -> DataFrame:
     """Links ``a, b`` between the claims of every group of ``keys`` that holds two different values of
     ``side``. Whatever differs in a group is alike, so all its claims belong together, and a link of each
@@ -51,17 +61,20 @@ def likely_repeat_claims(claims: DataFrame) -> DataFrame:
 
     Pharmacy, drug name and amount must agree, and two of member, drug code and dispensing date; the
     third may differ by a slip. Slips of a member ID are only looked for where claims agree in all else.
+    Either way two claims share the member, or the drug code and the date, so the search begins with
+    the few that share either with another row.
     """
-    rows = claims.select("claim_id", *SAME, *FILL).dropna(subset=["claim_id", *SAME]).distinct()
-    known = rows.dropna(subset=["member_id", "dispensing_date"])
+    rows = claims.select("claim_id", *SAME, *FILL).dropna(subset=["claim_id", *SAME])
+    of_member = _in_company(rows.dropna(subset=["member_id"]), [*SAME, "member_id"])
+    known = of_member.dropna(subset=["dispensing_date"])
     codes = known.withColumn("code", F.coalesce(F.concat(F.lit("="), "ndc_code"), F.lit("")))
     fill = [*SAME, "ndc_code", "dispensing_date"]
-    whole = rows.dropna(subset=FILL)
+    whole = _in_company(rows.dropna(subset=FILL), fill)
     several = whole.groupBy(fill).agg(F.min("member_id").alias("low"), F.max("member_id").alias("high")).where("low < high").select(fill)
     members = whole.join(several, fill, "left_semi").select("claim_id", *fill, F.inline(_slips(F.col("member_id"))))
     links = (
         _linked(codes, [*SAME, "member_id", "dispensing_date"], "code")
-        .union(_linked(_one_day_apart(rows), [*SAME, "member_id", "ndc_code", "until"], "late"))
+        .union(_linked(_one_day_apart(of_member), [*SAME, "member_id", "ndc_code", "until"], "late"))
         .union(_linked(members, [*fill, "place", "rest"], "kind"))
     )
     return connected_components(links).select(F.col("node").alias("claim_id"), F.col("component").alias("group_claim_id"))

@@ -48,3 +48,13 @@ def test_repeat_counts_keep_their_state_on_disk(spark, stored, tmp_path):
     settings = json.loads((tmp_path / "ck/offsets/0").read_text().splitlines()[1])["conf"]
     assert "RocksDB" in settings["spark.sql.streaming.stateStore.providerClass"]
     assert before == {name: spark.conf.get(name, None) for name in jobs.STATE_ON_DISK}
+
+
+def test_only_claims_in_company_are_searched_for_slips(spark, monkeypatch):
+    saved = []
+    keep = likely_repeats._in_company
+    monkeypatch.setattr(likely_repeats, "_in_company", lambda rows, keys: saved.append(keep(rows, keys)) or saved[-1])
+    alone = [claim(f"A{i}", member_id=f"X{i}", pharmacy_id=f"P{i}", drug_name="D", paid_amount=Decimal(1)) for i in range(50)]
+    again = [claim(f"B{i}", i + 1, member_id="M", pharmacy_id="P", drug_name="D", paid_amount=Decimal(1)) for i in range(2)]
+    assert {tuple(r) for r in likely_repeats.likely_repeat_claims(claims(spark, *alone, *again)).collect()} == {("B0", "B0"), ("B1", "B0")}
+    assert [table.count() for table in saved] == [2, 0]
