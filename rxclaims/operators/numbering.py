@@ -11,8 +11,8 @@ here never do that:
   a semi join; when repeats are rare, adaptive execution broadcasts the repeated keys (after
   its own size check) and no claim row is shuffled. The operators below work on that subset.
 * :func:`flag_repeats` marks every row except the first of its group. The first row is found
-  with a partially aggregated ``min`` per repeated group and matched back on a unique row ID,
-  so each shuffle is balanced whatever the group sizes.
+  with a partially aggregated ``min`` per repeated group, and its row ID is joined to the rows
+  by the group's key; adaptive execution splits the rows of a hot group over several tasks.
 * :func:`number_within_groups` gives each row its 1-based position in its group. Rows are
   globally range-sorted (range partitioning splits a hot group over many tasks) and
   checkpointed; each row's global position is its partition offset plus its index in the
@@ -92,22 +92,20 @@ def flag_repeats(
 ) -> DataFrame:
     """Add boolean ``flag``: false for the first row of each group in ``order``, true otherwise.
 
-    Exactly one row per group is not a repeat, so a group of k rows has k-1 repeats. Only
-    rows of repeated groups are ordered; the IDs of their repeats are then matched back to
-    all rows. The result keeps ``_row_id``.
+    Exactly one row per group is not a repeat, so a group of k rows has k-1 repeats. Only rows
+    of repeated groups are ordered; the ID of each group's first row then meets all rows by the
+    group's key. If ``order`` names all columns, both steps read one shuffle of the rows. The
+    result keeps ``_row_id``.
     """
     tagged = with_row_id(df)
-    cols = list(dict.fromkeys([*keys, *order, ROW_ID]))
-    candidates = rows_in_repeated_groups(tagged.select(*cols), keys)
-    first = candidates.groupBy(*keys).agg(
-        F.min(F.struct(*[F.col(c) for c in [*order, ROW_ID]])).alias("_first")
+    candidates = rows_in_repeated_groups(tagged, keys)
+    key_alias = [(k, f"_first_key_{i}") for i, k in enumerate(keys)]
+    first = candidates.groupBy(*[F.col(k).alias(a) for k, a in key_alias]).agg(
+        F.min(F.struct(*order, ROW_ID)).getField(ROW_ID).alias("_first_id")
     )
-    first_ids = first.select(F.col(f"_first.{ROW_ID}").alias("_first_id"))
-    repeat_ids = candidates.select(F.col(ROW_ID).alias("_repeat_id")).join(
-        first_ids, F.col("_repeat_id") == F.col("_first_id"), "left_anti"
-    )
-    joined = tagged.join(repeat_ids, tagged[ROW_ID] == repeat_ids["_repeat_id"], "left")
-    return joined.withColumn(flag, F.col("_repeat_id").isNotNull()).drop("_repeat_id")
+    joined = tagged.join(first, _null_safe_on(tagged, first, key_alias), "left")
+    repeat = F.coalesce(F.col(ROW_ID) != F.col("_first_id"), F.lit(False))
+    return joined.withColumn(flag, repeat).drop("_first_id", *[a for _, a in key_alias])
 
 
 def number_within_groups(

@@ -43,13 +43,12 @@ def with_check_flags(
     the names of the checks the row fails, in report order. ``order`` ranks the rows of a
     repeat group; the first one is not a repeat."""
     flagged = df
-    for name, pred in row_check_predicates().items():
-        flagged = flagged.withColumn(name, pred)
     names = list(row_check_predicates())
     if duplicates:
         order = [c for c in order if c in df.columns]
         flagged = flag_repeats(flagged, DUPLICATE_KEY, order, flag="duplicate_claim").drop(ROW_ID)
         names.append("duplicate_claim")
+    flagged = flagged.withColumns(row_check_predicates())
     failed = F.filter(
         F.array(*[F.when(F.col(n), F.lit(n)) for n in names]), lambda x: x.isNotNull()
     )

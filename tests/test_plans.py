@@ -58,3 +58,8 @@ def test_only_claims_in_company_are_searched_for_slips(spark, monkeypatch):
     again = [claim(f"B{i}", i + 1, member_id="M", pharmacy_id="P", drug_name="D", paid_amount=Decimal(1)) for i in range(2)]
     assert {tuple(r) for r in likely_repeats.likely_repeat_claims(claims(spark, *alone, *again)).collect()} == {("B0", "B0"), ("B1", "B0")}
     assert [table.count() for table in saved] == [2, 0]
+
+
+def test_repeat_flags_move_whole_rows_once(plan, stored):
+    text = plan(with_check_flags(stored))
+    assert text.count("ReusedExchange") == 1 and "hashpartitioning(_row_id" not in text
