@@ -270,10 +270,13 @@ def member_profile_conflicts(df: DataFrame) -> DataFrame:
     """Members whose birth date, state or plan type differ across their claims.
 
     One row per non-NULL member ID with more than one distinct non-NULL value in any of the
-    three fields: the claim rows and the number of distinct values of each field.
+    three fields: the claim rows and the number of distinct values of each field. Equal profiles
+    of a member are counted together first, so the distinct values are taken from few rows.
     """
-    grouped = df.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("claim_rows"),
+    profile = ["member_id", "member_dob", "member_state", "plan_type"]
+    profiles = df.where(F.col("member_id").isNotNull()).groupBy(*profile).agg(F.count(F.lit(1)).alias("rows"))
+    grouped = profiles.groupBy("member_id").agg(
+        F.sum("rows").alias("claim_rows"),
         F.count_distinct("member_dob").alias("dob_values"),
         F.count_distinct("member_state").alias("state_values"),
         F.count_distinct("plan_type").alias("plan_values"),

@@ -63,3 +63,8 @@ def test_only_claims_in_company_are_searched_for_slips(spark, monkeypatch):
 def test_repeat_flags_move_whole_rows_once(plan, stored):
     text = plan(with_check_flags(stored))
     assert text.count("ReusedExchange") == 1 and "hashpartitioning(_row_id" not in text
+
+
+def test_profiles_are_counted_before_their_values(plan, stored):
+    text = plan(member_profile_conflicts(stored))
+    assert text.index("Expand") < text.rindex("Exchange")
