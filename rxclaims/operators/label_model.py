@@ -34,6 +34,9 @@ CONFIDENCE = "prediction_confidence"
 SPLIT = "split"
 TRAIN, HOLDOUT, UNLABELLED = "train", "holdout", "unlabelled"
 
+#: Training rows that one task holds in memory, about 150 MB.
+ROWS_A_TASK = 500_000
+
 #: Share of labelled rows kept out of training, in hundredths.
 HOLDOUT_PERCENT = 20
 
@@ -126,14 +129,23 @@ def label_pipeline(max_depth: int = 8, seed: int = 7, max_bins: int = 64) -> Pip
 
 
 def train_label_model(labelled: DataFrame, max_depth: int = 8) -> PipelineModel:
-    """Fit the label model on claims with a label. Rows without one are left out."""
+    """Fit the label model on claims with a label. Rows without one are left out.
+
+    The tree keeps its training rows in memory, where they take many times their size on disk, so
+    file splits of more than ``ROWS_A_TASK`` rows are dealt over more tasks first.
+    """
     checkpoint_root(labelled.sparkSession)
     rows = with_features(labelled.where(F.col(LABEL).isNotNull()))
-    values = rows.agg(*(F.count_distinct(_CAT + c) for c in CATEGORICAL)).first()
-    model = label_pipeline(max_depth, max_bins=max(64, max(values) + 2)).fit(rows)
-    labels = model.stages[1].labels
+    count, *values = rows.agg(F.count(F.lit(1)), *(F.count_distinct(_CAT + c) for c in CATEGORICAL)).first()
+    *indexers, tree = label_pipeline(max_depth, max_bins=max(64, max(values) + 2)).getStages()
+    indexed = Pipeline(stages=indexers).fit(rows)
+    points = indexed.transform(rows).select(_FEATURES, _LABEL_IDX)
+    tasks = -(-count // ROWS_A_TASK)
+    if tasks > points.rdd.getNumPartitions():
+        points = points.repartition(tasks)
+    labels = indexed.stages[1].labels
     to_text = IndexToString(inputCol="_prediction", outputCol=PREDICTED, labels=labels)
-    return PipelineModel(stages=[*model.stages, to_text])
+    return PipelineModel(stages=[*indexed.stages, tree.fit(points), to_text])
 
 
 def predict_labels(model: PipelineModel, claims: DataFrame) -> DataFrame:

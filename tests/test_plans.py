@@ -68,3 +68,13 @@ def test_repeat_flags_move_whole_rows_once(plan, stored):
 def test_profiles_are_counted_before_their_values(plan, stored):
     text = plan(member_profile_conflicts(stored))
     assert text.index("Expand") < text.rindex("Exchange")
+
+
+def test_training_rows_are_dealt_over_enough_tasks(spark, stored, monkeypatch):
+    parts = []
+    fit = label_model.DecisionTreeClassifier.fit
+    monkeypatch.setattr(label_model.DecisionTreeClassifier, "fit", lambda tree, rows: parts.append(rows.rdd.getNumPartitions()) or fit(tree, rows))
+    monkeypatch.setattr(label_model, "ROWS_A_TASK", 4)
+    labelled = stored.selectExpr("* except (data_quality_flag)", "if(claim_id < 'C050', 'CLEAN', 'MISSING_NPI') as data_quality_flag")
+    label_model.train_label_model(labelled)
+    assert parts == [25]
